@@ -70,6 +70,14 @@ class FittedScaler:
             return F.exp(c)
         return c
 
+    def model_input(self, name: str, col: Column | None = None) -> Column:
+        """The scaled column for use as a model input: a degenerate column (zero range, sd or
+        IQR, so constant over the fitted rows) carries no information and becomes the lower end
+        of the min-max range, or 0 for the centring methods, instead of NULL."""
+        s = self.state[name]
+        fill = s["lo"] if s["method"] == "minmax" else 0.0
+        return F.coalesce(self.column_expr(name, col), F.lit(float(fill)))
+
     def transform(self, df: DataFrame) -> DataFrame:
         return df.withColumns({c: self.column_expr(c) for c in self.state if c in df.columns})
 

@@ -7,16 +7,20 @@ the seeded hash of ``contact_id``.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesmith.operators.encode import detect_categorical, fit_label_encoding
 from tablesmith.operators.impute import impute
 from tablesmith.operators.linear import LinearModel, fit_linear, grouped_moment_sums, solve_moment_sums
-from tablesmith.operators.metrics import auc, confusion_metrics, roc_points as roc_table, threshold
+from tablesmith.operators.metrics import auc, confusion_metrics, f1_score, roc_points as roc_table, threshold
+from tablesmith.operators.mlp import predict_expr, train_network
+from tablesmith.operators.scale import fit_scalers
+from tablesmith.operators.svm import fit_svc, grid_values, sample_rows
 from tablesmith.operators.profile import summary_stats as column_summary
 from tablesmith.operators.splits import kfold, ordered_split as time_split, position_folds, random_split as seeded_split
-from tablesmith.session import fresh_dir
+from tablesmith.session import cut_lineage, fresh_dir
 from tablesmith.sources import store
 from tablesmith.sources.tables import (
     CONTACT_CATEGORIES,
@@ -191,3 +195,131 @@ def cross_val_predictions(spark: SparkSession, data_dir: str, k: int = 5) -> Dat
     out = data.withColumn("score", score)
     return out.select("contact_id", "fold", "score", threshold("score", 0.5).alias("prediction"))
 
+
+
+SVM_GRID_C = (0.1, 1.0, 10.0)
+SVM_GRID_GAMMA = (0.1, 1.0)
+SVM_GRID_DEGREE = (2, 3)
+F1_TARGET = 0.8
+
+
+def _svm_data(spark: SparkSession, data_dir: str):
+    """Labelled contacts split 80/20 in time order, features z-scored on the training part."""
+    data = _ordered_labelled(spark, data_dir)
+    train = data.where(F.col("split") == "train")
+    scaler = fit_scalers(train, {c: "zscore" for c in CONTACT_NUMERIC})
+    scaled = cut_lineage(data.withColumns({c: scaler.model_input(c) for c in CONTACT_NUMERIC}))
+    return scaled.where(F.col("split") == "train"), scaled.where(F.col("split") == "test")
+
+
+def linear_svc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Soft-margin linear SVC (C = 1, intercept) on z-scored features; labels +1/-1; decision
+    value and 0/1 class per held-out contact."""
+    train, test = _svm_data(spark, data_dir)
+    model = fit_svc(train, CONTACT_NUMERIC, "label", c=1.0, kernel="linear", epochs=1000, tol=1e-4)
+    scored = model.predict(test, ["contact_id", "label"])
+    return scored.select(
+        "contact_id",
+        F.when(F.col("label") == 1, F.lit(1)).otherwise(F.lit(-1)).alias("label"),
+        "decision",
+        F.col("prediction").cast("int"),
+    )
+
+
+def nu_svc(spark: SparkSession, data_dir: str, nu: float = 0.5, seed: int = 42) -> DataFrame:
+    """nu-SVC (nu = 0.5, polynomial kernel gamma 0.1, degree 3, classes balanced, since nu = 0.5
+    is infeasible for the raw class shares) scored on held-out contacts."""
+    train, test = _svm_data(spark, data_dir)
+    model = fit_svc(train, CONTACT_NUMERIC, "label", nu=nu, kernel="poly", gamma=0.1, degree=3,
+                    class_weight="balanced", seed=seed)
+    scored = model.predict(test, ["contact_id", "label"])
+    return scored.select("contact_id", F.col("label").cast("int"), "decision", F.col("prediction").cast("int"))
+
+
+def _run_trials(train: DataFrame, test: DataFrame, settings, seed: int):
+    """Fit one balanced polynomial-kernel SVC per setting on shared landmarks, score test F1,
+    stop at the first F1 >= the target; returns (trial rows, models by trial)."""
+    marks = sample_rows(train, CONTACT_NUMERIC, "label", 200, seed)
+    rows, models = [], {}
+    for trial, (c, gamma, degree) in enumerate(settings, start=1):
+        model = fit_svc(train, CONTACT_NUMERIC, "label", c=c, kernel="poly", gamma=gamma, degree=degree,
+                        class_weight="balanced", seed=seed, landmark_rows=marks, epochs=50, tol=1e-2)
+        f1 = f1_score(model.predict(test, ["label"]), "label", "prediction")
+        rows.append((trial, float(c), float(gamma), int(degree), f1))
+        models[trial] = model
+        if f1 is not None and f1 >= F1_TARGET:
+            break
+    best = max(rows, key=lambda r: (-1.0 if r[4] is None else r[4], -r[0]))[0]
+    return [(*r, r[0] == best) for r in rows], models, best
+
+
+TRIALS_SCHEMA = "trial int, c double, gamma double, degree int, f1 double, chosen boolean"
+
+
+def grid_search_trials(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = 42) -> DataFrame:
+    """Every grid point (C outermost, then gamma, then degree) until one reaches F1 0.8; the
+    chosen (first best) model is saved."""
+    out_dir = out_dir or fresh_dir(spark, "svm_grid_search")
+    train, test = _svm_data(spark, data_dir)
+    grid = [(c, g, d) for c in SVM_GRID_C for g in SVM_GRID_GAMMA for d in SVM_GRID_DEGREE]
+    rows, models, best = _run_trials(train, test, grid, seed)
+    models[best].save(spark, f"{out_dir}/model")
+    return spark.createDataFrame(rows, TRIALS_SCHEMA)
+
+
+def random_settings(seed: int, count: int = 10):
+    """Seeded uniform draws of C and gamma from 0.1..100 by 0.1 and degree from 2..5."""
+    rng = np.random.default_rng(seed)
+    steps = grid_values(0.1, 100.0, 0.1)
+    return [(steps[int(rng.integers(len(steps)))], steps[int(rng.integers(len(steps)))], int(rng.integers(2, 6)))
+            for _ in range(count)]
+
+
+def random_search_trials(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Up to ten seeded random settings, stopping at the first with test F1 >= 0.8."""
+    train, test = _svm_data(spark, data_dir)
+    rows, _, _ = _run_trials(train, test, random_settings(seed), seed)
+    return spark.createDataFrame(rows, TRIALS_SCHEMA)
+
+
+def svm_tuning_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = 42) -> DataFrame:
+    """Random search to the F1 target; the chosen model is saved, the trials, test metrics and
+    ROC points are written; returns label and predicted class per test contact."""
+    out_dir = out_dir or fresh_dir(spark, "svm_tuning")
+    train, test = _svm_data(spark, data_dir)
+    rows, models, best = _run_trials(train, test, random_settings(seed), seed)
+    spark.createDataFrame(rows, TRIALS_SCHEMA).write.mode("overwrite").parquet(f"{out_dir}/trials")
+    model = models[best]
+    model.save(spark, f"{out_dir}/model")
+    scored = model.predict(test, ["contact_id", "label"])
+    scored.write.mode("overwrite").parquet(f"{out_dir}/scored")
+    scored = spark.read.parquet(f"{out_dir}/scored")
+    confusion_metrics(scored, "label", "prediction").write.mode("overwrite").parquet(f"{out_dir}/metrics")
+    roc_table(scored, "label", "decision").write.mode("overwrite").parquet(f"{out_dir}/roc")
+    return scored.select("contact_id", F.col("label").cast("int"), F.col("prediction").cast("int"))
+
+
+def mlp_classifier_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = 42) -> DataFrame:
+    """A 10-13-9-5-1 tanh network (squared error, rate 0.1, momentum 0.5, batch 32, 10 epochs) on
+    features min-max scaled on the training part; output above 0.5 is class 1. The model and the
+    test confusion table are written."""
+    out_dir = out_dir or fresh_dir(spark, "mlp_classifier")
+    data = _ordered_labelled(spark, data_dir)
+    train = data.where(F.col("split") == "train")
+    scaler = fit_scalers(train, {c: "minmax" for c in CONTACT_NUMERIC}, 0.0, 1.0)
+    features = F.array(*[scaler.model_input(c) for c in CONTACT_NUMERIC]).alias("features")
+    net = train_network(
+        train.select(features, "label"), "features", "label", [len(CONTACT_NUMERIC), 13, 9, 5, 1],
+        ["tanh"] * 4, lr=0.1, momentum=0.5, epochs=10, batch=32, seed=seed,
+    )
+    net.save(spark, f"{out_dir}/model")
+    scaler.save(spark, f"{out_dir}/scaler")
+    test = data.where(F.col("split") == "test")
+    score = predict_expr(net, [scaler.model_input(c) for c in CONTACT_NUMERIC])
+    scored = test.select("contact_id", F.col("label").cast("int"), score.alias("score")).withColumn(
+        "prediction", threshold("score", 0.5)
+    )
+    scored.write.mode("overwrite").parquet(f"{out_dir}/scored")
+    scored = spark.read.parquet(f"{out_dir}/scored")
+    confusion_metrics(scored, "label", "prediction").write.mode("overwrite").parquet(f"{out_dir}/metrics")
+    return scored

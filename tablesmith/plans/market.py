@@ -182,7 +182,7 @@ def mape_network_job(
     train_rows = complete.where(~is_test)
     scaler = fit_scalers(train_rows, {c: "minmax" for c in MARKET_FEATURES}, 0.0, 1.0)
     scaler.save(spark, f"{out_dir}/scaler")
-    features = F.array(*[scaler.column_expr(c) for c in MARKET_FEATURES]).alias("features")
+    features = F.array(*[scaler.model_input(c) for c in MARKET_FEATURES]).alias("features")
     train = validation_split(train_rows.select("week_id", "sale"), "week_id", 0.2, seed)
     train = train.join(train_rows.select("week_id", features), "week_id")
     mean_sale = column_moments(train.where(F.col("split") == "train"), ["sale"])["sale"]["mean"]
@@ -194,7 +194,7 @@ def mape_network_job(
     net.save(spark, f"{out_dir}/model")
     history_frame(spark, net).write.mode("overwrite").parquet(f"{out_dir}/history")
     test = complete.where(is_test).select("week_id", "sale", *MARKET_FEATURES)
-    scaled = [scaler.column_expr(c) for c in MARKET_FEATURES]
+    scaled = [scaler.model_input(c) for c in MARKET_FEATURES]
     return test.select("week_id", "sale", predict_expr(net, scaled).alias("predicted_sale"))
 
 

@@ -284,3 +284,54 @@ def delimited_export(spark: SparkSession, data_dir: str, out_dir: str | None = N
         F.col("reading_id").cast("long"), F.col("plant_id").cast("long"), *[F.col(c) for c in M]
     )
 
+
+
+def _network_data(spark: SparkSession, data_dir: str):
+    """Complete current readings; test = measured from 2025-07-01; scaler fitted on the rest."""
+    cur = current_readings(spark, data_dir).dropna(subset=M)
+    is_test = F.col("measured_at") >= utc_instant(2025, 7, 1)
+    train_rows = cur.where(~is_test)
+    scaler = fit_scalers(train_rows, {c: "minmax" for c in M}, 0.1, 1.0)
+    return cur, is_test, train_rows, scaler
+
+
+def _train_power_network(spark: SparkSession, data_dir: str, epochs: int = 150, seed: int = 42):
+    from tablesmith.operators.mlp import train_network
+
+    cur, is_test, train_rows, scaler = _network_data(spark, data_dir)
+    held = seeded_validation_split(train_rows.select("reading_id"), "reading_id", 0.2, seed)
+    inputs = F.array(*[scaler.model_input(c) for c in TURBINE_INPUTS]).alias("features")
+    data = held.join(train_rows.select("reading_id", inputs, scaler.column_expr("power").alias("target")), "reading_id")
+    net = train_network(
+        data, "features", "target", [4, 9, 5, 1], ["tanh", "tanh", "linear"],
+        lr=0.01, momentum=0.8, epochs=epochs, batch=32, split="split", seed=seed, sync_every=50,
+    )
+    return cur, is_test, scaler, net
+
+
+def mlp_regression_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = 42) -> DataFrame:
+    """A 4-9-5-1 network (tanh hidden, linear output, rate 0.01, momentum 0.8, 150 epochs, 20%
+    validation) on inputs and power scaled to [0.1, 1] with training limits; predicts power of
+    readings measured from 2025-07-01 in kW. Scaler, network, loss history and the prediction
+    table are written."""
+    from tablesmith.operators.mlp import history_frame, predict_expr
+
+    out_dir = out_dir or fresh_dir(spark, "mlp_regression")
+    cur, is_test, scaler, net = _train_power_network(spark, data_dir, seed=seed)
+    scaler.save(spark, f"{out_dir}/scaler")
+    net.save(spark, f"{out_dir}/model")
+    history_frame(spark, net).write.mode("overwrite").parquet(f"{out_dir}/history")
+    scaled_out = predict_expr(net, [scaler.model_input(c) for c in TURBINE_INPUTS])
+    predicted = scaler.inverse_expr("power", scaled_out)
+    cur.where(is_test).select("reading_id", "power", predicted.alias("predicted_power")).write.mode(
+        "overwrite"
+    ).parquet(f"{out_dir}/predictions")
+    return spark.read.parquet(f"{out_dir}/predictions")
+
+
+def loss_history(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Per epoch and split (train, validation): half MSE and MAPE of the power network, in
+    scaled units."""
+    from tablesmith.operators.mlp import history_frame
+
+    return history_frame(spark, _train_power_network(spark, data_dir, seed=seed)[3])
