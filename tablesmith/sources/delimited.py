@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MISSING_TOKENS = ("unknown", "?", "NA", "")
+# A plain decimal number, optionally signed, with an optional exponent.
+NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def read_delimited(
@@ -73,7 +75,7 @@ def ingest_upload_lines(lines: DataFrame, missing: Sequence[str] = MISSING_TOKEN
         F.expr(
             "transform(tokens, t -> CASE WHEN array_contains(array("
             + ",".join("'" + m.replace("'", "''") + "'" for m in miss)
-            + "), t) THEN 'missing' WHEN try_cast(t AS DOUBLE) IS NOT NULL THEN 'number' ELSE 'text' END)"
+            + "), t) THEN 'missing' WHEN t RLIKE '" + NUMBER_PATTERN + "' THEN 'number' ELSE 'text' END)"
         ),
     )
     first = tok.groupBy("upload_id").agg(
