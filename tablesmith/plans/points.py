@@ -133,3 +133,19 @@ def cut_tree(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:
     tree, cells = agglomerative(pts, POINT_COORDS, "point_id", "average")
     labelled = label_by_tree(tree, cells, pts, "point_id", k)
     return labelled.select("point_id", F.col("class").cast("int"), F.col("cluster").cast("int"))
+
+
+def kernel_svc(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Separate the shell class (3, label 1) from its core (class 1, label 0) with a C-SVC
+    (C = 1) on the radial-basis kernel ``exp(-0.1|u-v|^2)``, approximated by Nyström features;
+    rows with ``point_id mod 5 = 0`` are held out and scored."""
+    from tablesmith.operators.svm import fit_svc
+
+    pts = complete_points(spark, data_dir).where(F.col("class").isin(1, 3)).withColumn(
+        "label", F.when(F.col("class") == 3, F.lit(1)).otherwise(F.lit(0))
+    )
+    held_out = F.pmod(F.col("point_id"), F.lit(5)) == 0
+    model = fit_svc(pts.where(~held_out), POINT_COORDS, "label", c=1.0, kernel="rbf", gamma=0.1,
+                    landmarks=200, seed=seed, epochs=500, tol=1e-3)
+    scored = model.predict(pts.where(held_out), ["point_id", "label"])
+    return scored.select("point_id", F.col("label").cast("int"), F.col("prediction").cast("int"))
