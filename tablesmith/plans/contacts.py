@@ -323,3 +323,70 @@ def mlp_classifier_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     scored = spark.read.parquet(f"{out_dir}/scored")
     confusion_metrics(scored, "label", "prediction").write.mode("overwrite").parquet(f"{out_dir}/metrics")
     return scored
+
+
+# Reference SQL (DuckDB) for the jobs above, over views named after the tables. CURRENT_CONTACTS
+# is the newest version per contact.
+CURRENT_CONTACTS_SQL = """
+SELECT * FROM bank_contacts
+QUALIFY row_number() OVER (PARTITION BY contact_id ORDER BY loaded_at DESC) = 1
+"""
+
+SUMMARY_STATS_SQL = f"""
+WITH cur AS ({CURRENT_CONTACTS_SQL}),
+v AS (UNPIVOT (SELECT age::DOUBLE age, duration::DOUBLE duration, campaign::DOUBLE campaign, pdays::DOUBLE pdays,
+                      previous::DOUBLE previous, emp_var_rate, cons_price_idx, cons_conf_idx, euribor3m, nr_employed
+               FROM cur) ON COLUMNS(*) INTO NAME column_name VALUE x)
+SELECT column_name, count(x)::BIGINT AS n, min(x) AS min, max(x) AS max, avg(x) AS mean, stddev_samp(x) AS stddev
+FROM v GROUP BY column_name
+"""
+
+ORDERED_SPLIT_SQL = f"""
+WITH cur AS ({CURRENT_CONTACTS_SQL}),
+r AS (SELECT contact_id, contacted_at, row_number() OVER (ORDER BY contacted_at, contact_id) - 1 AS pos,
+             count(*) OVER () AS n FROM cur)
+SELECT contact_id, contacted_at, CASE WHEN pos < floor(0.8 * n) THEN 'train' ELSE 'test' END AS split FROM r
+"""
+
+RANDOM_SPLIT_SQL = f"""
+WITH cur AS ({CURRENT_CONTACTS_SQL}),
+r AS (SELECT contact_id, row_number() OVER (ORDER BY md5('42:' || contact_id::VARCHAR), contact_id) - 1 AS pos,
+             count(*) OVER () AS n FROM cur)
+SELECT contact_id, CASE WHEN pos < floor(0.8 * n) THEN 'train' ELSE 'test' END AS split FROM r
+"""
+
+KFOLD_ASSIGN_SQL = f"""
+WITH cur AS ({CURRENT_CONTACTS_SQL}),
+r AS (SELECT contact_id, row_number() OVER (ORDER BY md5('42:' || contact_id::VARCHAR), contact_id) - 1 AS pos,
+             count(*) OVER () // 5 AS size FROM cur)
+SELECT contact_id, (CASE WHEN size > 0 AND pos < size * 5 THEN pos // size ELSE -1 END)::INTEGER AS fold FROM r
+"""
+
+CONFUSION_COUNTS_SQL = f"""
+WITH cur AS ({CURRENT_CONTACTS_SQL}),
+s AS (SELECT branch_id,
+             CASE lower(trim(y)) WHEN 'yes' THEN 1 WHEN 'no' THEN 0 END AS label,
+             CASE WHEN -0.3 + 0.0011 * duration - 0.04 * euribor3m
+                       + 0.25 * (CASE WHEN lower(trim(poutcome)) = 'success' THEN 1 ELSE 0 END)
+                       - 0.01 * campaign > 0.5 THEN 1 ELSE 0 END AS prediction
+      FROM cur),
+c AS (SELECT branch_id,
+             count(*) FILTER (WHERE label = 1 AND prediction = 1) tp, count(*) FILTER (WHERE label = 0 AND prediction = 1) fp,
+             count(*) FILTER (WHERE label = 1 AND prediction = 0) fn, count(*) FILTER (WHERE label = 0 AND prediction = 0) tn
+      FROM s WHERE label IS NOT NULL GROUP BY branch_id)
+SELECT branch_id, tp::BIGINT tp, fp::BIGINT fp, fn::BIGINT fn, tn::BIGINT tn,
+       (tp + tn) / nullif(tp + fp + fn + tn, 0) AS accuracy, tp / nullif(tp + fp, 0) AS precision,
+       tp / nullif(tp + fn, 0) AS sensitivity, 2 * tp / nullif(2 * tp + fp + fn, 0) AS f1,
+       100 * (fp + fn) / nullif(tp + fp + fn + tn, 0) AS error_pct
+FROM c
+"""
+
+CONTACT_STREAM_SCORING_SQL = """
+SELECT contact_id, loaded_at,
+       -0.3 + 0.0011 * duration - 0.04 * euribor3m
+         + 0.25 * (CASE WHEN lower(trim(poutcome)) = 'success' THEN 1 ELSE 0 END) - 0.01 * campaign AS score,
+       (CASE WHEN -0.3 + 0.0011 * duration - 0.04 * euribor3m
+              + 0.25 * (CASE WHEN lower(trim(poutcome)) = 'success' THEN 1 ELSE 0 END) - 0.01 * campaign > 0.5
+             THEN 1 ELSE 0 END)::INTEGER AS prediction
+FROM bank_contacts
+"""

@@ -205,3 +205,72 @@ def median_baseline_mape(spark: SparkSession, data_dir: str) -> float:
     med = quantile_table(complete.where(~is_test), ["sale"], {"m": 0.5}, "median").first()["m"]
     row = complete.where(is_test).agg(F.avg(F.abs(F.lit(med) - F.col("sale")) / F.col("sale")).alias("e")).first()
     return math.nan if row["e"] is None else 100.0 * row["e"]
+
+
+# Reference SQL (DuckDB) for the jobs above, over views named after the tables.
+MEDIAN_IMPUTATION_SQL = """
+SELECT week_id,
+       coalesce(radio, (SELECT median(radio) FROM market_weeks)) AS radio,
+       coalesce(online_ads_spending, (SELECT median(online_ads_spending) FROM market_weeks)) AS online_ads_spending,
+       coalesce(sale, (SELECT median(sale) FROM market_weeks)) AS sale
+FROM market_weeks
+"""
+
+MIXED_COLUMN_SCALING_SQL = """
+WITH s AS (
+  SELECT min(in_store_spending) a0, max(in_store_spending) a1, min(tv_spending) b0, max(tv_spending) b1,
+         min(radio) c0, max(radio) c1, min(online_ads_spending) d0, max(online_ads_spending) d1,
+         avg(price) pm, stddev_pop(price) ps
+  FROM market_weeks)
+SELECT week_id,
+       (in_store_spending - a0) / nullif(a1 - a0, 0) AS in_store_spending,
+       discount,
+       (tv_spending - b0) / nullif(b1 - b0, 0) AS tv_spending,
+       stock_rate,
+       (price - pm) / nullif(ps, 0) AS price,
+       (radio - c0) / nullif(c1 - c0, 0) AS radio,
+       (online_ads_spending - d0) / nullif(d1 - d0, 0) AS online_ads_spending,
+       CASE WHEN sale > 0 THEN ln(sale) END AS sale
+FROM market_weeks, s
+"""
+
+LINEAR_IQR_OUTLIER_FLAGS_SQL = """
+WITH q AS (
+  SELECT column_name, quantile_cont(v, 0.25) q1, quantile_cont(v, 0.75) q3
+  FROM (UNPIVOT (SELECT in_store_spending, discount, tv_spending, stock_rate, price, radio,
+                        online_ads_spending, sale FROM market_weeks)
+        ON COLUMNS(*) INTO NAME column_name VALUE v)
+  GROUP BY column_name),
+f AS (SELECT column_name, q1 - 1.5 * (q3 - q1) lo, q3 + 1.5 * (q3 - q1) hi FROM q)
+SELECT week_id,
+  (SELECT in_store_spending < lo OR in_store_spending > hi FROM f WHERE column_name = 'in_store_spending') AS in_store_spending,
+  (SELECT discount < lo OR discount > hi FROM f WHERE column_name = 'discount') AS discount,
+  (SELECT tv_spending < lo OR tv_spending > hi FROM f WHERE column_name = 'tv_spending') AS tv_spending,
+  (SELECT stock_rate < lo OR stock_rate > hi FROM f WHERE column_name = 'stock_rate') AS stock_rate,
+  (SELECT price < lo OR price > hi FROM f WHERE column_name = 'price') AS price,
+  (SELECT radio < lo OR radio > hi FROM f WHERE column_name = 'radio') AS radio,
+  (SELECT online_ads_spending < lo OR online_ads_spending > hi FROM f WHERE column_name = 'online_ads_spending') AS online_ads_spending,
+  (SELECT sale < lo OR sale > hi FROM f WHERE column_name = 'sale') AS sale
+FROM market_weeks
+"""
+
+FEATURE_ASSEMBLY_SQL = """
+SELECT week_id,
+       [in_store_spending, discount, tv_spending, stock_rate, price, radio, online_ads_spending]::DOUBLE[] AS features,
+       sale::DOUBLE AS label
+FROM market_weeks
+WHERE in_store_spending IS NOT NULL AND discount IS NOT NULL AND tv_spending IS NOT NULL
+  AND stock_rate IS NOT NULL AND price IS NOT NULL AND radio IS NOT NULL
+  AND online_ads_spending IS NOT NULL AND sale IS NOT NULL
+"""
+
+NORMAL_CURVE_SQL = """
+WITH v AS (
+  UNPIVOT (SELECT in_store_spending, discount, tv_spending, stock_rate, price, radio, online_ads_spending, sale
+           FROM market_weeks) ON COLUMNS(*) INTO NAME column_name VALUE x),
+s AS (SELECT column_name, min(x) mn, max(x) mx, avg(x) m, stddev_samp(x) sd FROM v GROUP BY column_name)
+SELECT column_name, i::INTEGER AS i, mn + i * (mx - mn) / 100 AS x,
+       exp(-pow(mn + i * (mx - mn) / 100 - m, 2) / (2 * sd * sd)) / (sd * sqrt(2 * pi())) AS density
+FROM s, range(0, 101) r(i)
+WHERE mx > mn AND sd > 0
+"""

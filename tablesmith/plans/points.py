@@ -149,3 +149,34 @@ def kernel_svc(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
                     landmarks=200, seed=seed, epochs=500, tol=1e-3)
     scored = model.predict(pts.where(held_out), ["point_id", "label"])
     return scored.select("point_id", F.col("label").cast("int"), F.col("prediction").cast("int"))
+
+
+# Reference SQL (DuckDB) for the class-mean jobs above, over a view named after the table.
+NEAREST_CENTROID_ASSIGN_SQL = """
+WITH p AS (SELECT * FROM cluster_points WHERE x IS NOT NULL AND y IS NOT NULL AND z IS NOT NULL AND t IS NOT NULL),
+c AS (SELECT class AS cluster, avg(x) cx, avg(y) cy, avg(z) cz, avg(t) ct FROM p GROUP BY class),
+d AS (SELECT point_id, cluster,
+             (x - cx) * (x - cx) + (y - cy) * (y - cy) + (z - cz) * (z - cz) + (t - ct) * (t - ct) AS distance
+      FROM p, c)
+SELECT point_id, cluster::INTEGER AS cluster, distance
+FROM d QUALIFY row_number() OVER (PARTITION BY point_id ORDER BY distance, cluster) = 1
+"""
+
+CLUSTER_AGREEMENT_SQL = """
+WITH p AS (SELECT * FROM cluster_points WHERE x IS NOT NULL AND y IS NOT NULL AND z IS NOT NULL AND t IS NOT NULL),
+c AS (SELECT class AS cluster, avg(x) cx, avg(y) cy, avg(z) cz, avg(t) ct FROM p GROUP BY class),
+a AS (SELECT point_id, class, cluster FROM (
+        SELECT point_id, class, cluster,
+               row_number() OVER (PARTITION BY point_id ORDER BY
+                 (x - cx) * (x - cx) + (y - cy) * (y - cy) + (z - cz) * (z - cz) + (t - ct) * (t - ct), cluster) rn
+        FROM p, c) WHERE rn = 1),
+k AS (SELECT cluster, class, count(*) n FROM a GROUP BY cluster, class),
+m AS (SELECT cluster, class AS majority_class, n AS top FROM k
+      QUALIFY row_number() OVER (PARTITION BY cluster ORDER BY n DESC, class) = 1)
+SELECT k.cluster::INTEGER AS cluster, sum(n)::BIGINT AS size,
+       sum(CASE WHEN k.class = k.cluster THEN n ELSE 0 END)::BIGINT AS success,
+       (sum(n) - sum(CASE WHEN k.class = k.cluster THEN n ELSE 0 END))::BIGINT AS failed,
+       any_value(m.majority_class)::INTEGER AS majority_class,
+       any_value(m.top) / sum(n) AS purity
+FROM k JOIN m USING (cluster) GROUP BY k.cluster
+"""

@@ -124,3 +124,13 @@ def tsne_embedding_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     emb = tsne_embed(filled, PREPARED, "star_id", perplexity=50.0, seed=seed)
     emb.place(filled, ["star_id", "star_type"]).write.mode("overwrite").parquet(f"{out_dir}/embedding")
     return spark.read.parquet(f"{out_dir}/embedding")
+
+
+# Reference SQL (DuckDB) for the log scaling job, over a view named after the table.
+LOG_SCALING_SQL = """
+SELECT star_id,
+       CASE WHEN luminosity > 0 THEN ln(luminosity) END AS luminosity,
+       CASE WHEN radius > 0 THEN ln(radius) END AS radius,
+       star_type::INTEGER AS star_type
+FROM star_catalog
+"""

@@ -335,3 +335,89 @@ def loss_history(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFram
     from tablesmith.operators.mlp import history_frame
 
     return history_frame(spark, _train_power_network(spark, data_dir, seed=seed)[3])
+
+
+# Reference SQL (DuckDB) for the jobs above, over views named after the tables. CURRENT_READINGS
+# is the current table: the newest version per reading with NaN measures as NULL.
+CURRENT_READINGS_SQL = """
+SELECT reading_id, plant_id, measured_at, loaded_at,
+       CASE WHEN isnan(height_over_sea_level) THEN NULL ELSE height_over_sea_level END AS height_over_sea_level,
+       CASE WHEN isnan(fall) THEN NULL ELSE fall END AS fall,
+       CASE WHEN isnan(net_fall) THEN NULL ELSE net_fall END AS net_fall,
+       CASE WHEN isnan(flow) THEN NULL ELSE flow END AS flow,
+       CASE WHEN isnan(power) THEN NULL ELSE power END AS power
+FROM turbine_readings
+QUALIFY row_number() OVER (PARTITION BY reading_id ORDER BY loaded_at DESC) = 1
+"""
+
+ZSCORE_SCALING_SQL = f"""
+WITH cur AS ({CURRENT_READINGS_SQL}),
+s AS (SELECT avg(height_over_sea_level) a, stddev_pop(height_over_sea_level) sa, avg(fall) b, stddev_pop(fall) sb,
+             avg(net_fall) c, stddev_pop(net_fall) sc, avg(flow) d, stddev_pop(flow) sd, avg(power) e, stddev_pop(power) se
+      FROM cur)
+SELECT reading_id,
+       (height_over_sea_level - a) / nullif(sa, 0) AS height_over_sea_level,
+       (fall - b) / nullif(sb, 0) AS fall,
+       (net_fall - c) / nullif(sc, 0) AS net_fall,
+       (flow - d) / nullif(sd, 0) AS flow,
+       (power - e) / nullif(se, 0) AS power
+FROM cur, s
+"""
+
+MEAN_IMPUTATION_SQL = f"""
+WITH cur AS ({CURRENT_READINGS_SQL})
+SELECT reading_id,
+       coalesce(height_over_sea_level, (SELECT avg(height_over_sea_level) FROM cur)) AS height_over_sea_level,
+       coalesce(fall, (SELECT avg(fall) FROM cur)) AS fall,
+       coalesce(net_fall, (SELECT avg(net_fall) FROM cur)) AS net_fall,
+       coalesce(flow, (SELECT avg(flow) FROM cur)) AS flow,
+       coalesce(power, (SELECT avg(power) FROM cur)) AS power
+FROM cur
+"""
+
+ROBUST_SCALING_SQL = f"""
+WITH cur AS ({CURRENT_READINGS_SQL}),
+v AS (UNPIVOT (SELECT height_over_sea_level, fall, net_fall, flow, power FROM cur)
+      ON COLUMNS(*) INTO NAME column_name VALUE x),
+s AS (SELECT column_name, list_sort(list(x)) xs, count(x) n FROM v GROUP BY column_name),
+q AS (SELECT column_name, xs[floor(0.5 * n)::BIGINT + 1] med,
+             xs[floor(0.75 * n)::BIGINT + 1] - xs[floor(0.25 * n)::BIGINT + 1] iqr FROM s)
+SELECT reading_id,
+  (height_over_sea_level - (SELECT med FROM q WHERE column_name = 'height_over_sea_level'))
+    / nullif((SELECT iqr FROM q WHERE column_name = 'height_over_sea_level'), 0) AS height_over_sea_level,
+  (fall - (SELECT med FROM q WHERE column_name = 'fall')) / nullif((SELECT iqr FROM q WHERE column_name = 'fall'), 0) AS fall,
+  (net_fall - (SELECT med FROM q WHERE column_name = 'net_fall')) / nullif((SELECT iqr FROM q WHERE column_name = 'net_fall'), 0) AS net_fall,
+  (flow - (SELECT med FROM q WHERE column_name = 'flow')) / nullif((SELECT iqr FROM q WHERE column_name = 'flow'), 0) AS flow,
+  (power - (SELECT med FROM q WHERE column_name = 'power')) / nullif((SELECT iqr FROM q WHERE column_name = 'power'), 0) AS power
+FROM cur
+"""
+
+ZSCORE_OUTLIER_FLAGS_SQL = f"""
+WITH cur AS ({CURRENT_READINGS_SQL}),
+s AS (SELECT avg(height_over_sea_level) a, stddev_pop(height_over_sea_level) sa, avg(fall) b, stddev_pop(fall) sb,
+             avg(net_fall) c, stddev_pop(net_fall) sc, avg(flow) d, stddev_pop(flow) sd, avg(power) e, stddev_pop(power) se
+      FROM cur)
+SELECT reading_id,
+       CASE WHEN height_over_sea_level IS NULL THEN NULL WHEN sa = 0 THEN false
+            ELSE abs(height_over_sea_level - a) / sa > 3 END AS height_over_sea_level,
+       CASE WHEN fall IS NULL THEN NULL WHEN sb = 0 THEN false ELSE abs(fall - b) / sb > 3 END AS fall,
+       CASE WHEN net_fall IS NULL THEN NULL WHEN sc = 0 THEN false ELSE abs(net_fall - c) / sc > 3 END AS net_fall,
+       CASE WHEN flow IS NULL THEN NULL WHEN sd = 0 THEN false ELSE abs(flow - d) / sd > 3 END AS flow,
+       CASE WHEN power IS NULL THEN NULL WHEN se = 0 THEN false ELSE abs(power - e) / se > 3 END AS power
+FROM cur, s
+"""
+
+IQR_OUTLIER_BOUNDS_SQL = f"""
+WITH cur AS ({CURRENT_READINGS_SQL}),
+v AS (UNPIVOT (SELECT height_over_sea_level, fall, net_fall, flow, power FROM cur)
+      ON COLUMNS(*) INTO NAME column_name VALUE x),
+s AS (SELECT column_name, list_sort(list(x)) xs, count(x) n FROM v GROUP BY column_name),
+q AS (SELECT column_name, n, xs[floor(0.25 * n)::BIGINT + 1] q1, xs[floor(0.75 * n)::BIGINT + 1] q3 FROM s),
+f AS (SELECT column_name, n, q1, q3, q1 - 1.5 * (q3 - q1) AS lower, q3 + 1.5 * (q3 - q1) AS upper FROM q)
+SELECT f.column_name, f.n::BIGINT AS n, q1, q3, lower, upper,
+       count(*) FILTER (WHERE v.x < lower OR v.x > upper)::BIGINT AS outliers
+FROM f JOIN v USING (column_name)
+GROUP BY ALL
+"""
+
+TURBINE_READING_UPSERT_SQL = CURRENT_READINGS_SQL
