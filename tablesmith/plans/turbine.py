@@ -305,6 +305,7 @@ def _train_power_network(spark: SparkSession, data_dir: str, epochs: int = 150,
     net = train_network(
         data, "features", "target", [4, 9, 5, 1], ["tanh", "tanh", "linear"],
         lr=0.01, momentum=0.8, epochs=epochs, batch=32, split="split", seed=seed, sync_every=50,
+        rows_per_partition=16_000,
     )
     return cur, is_test, scaler, net
 
