@@ -30,11 +30,16 @@ def iqr_bounds(
     winsorizing limits ``lo = s[floor(a*n)]`` and ``hi = s[floor(b*n)]`` (floor-index).
     """
     probs = {"q1": 0.25, "q3": 0.75}
+    together = limits is not None and rule == "floor"
+    if together:
+        probs.update({"lo": limits[0], "hi": limits[1]})
     table = quantile_table(df, cols, probs, rule, group_cols)
     iqr = F.col("q3") - F.col("q1")
     table = table.withColumns(
         {"lower": F.col("q1") - F.lit(k) * iqr, "upper": F.col("q3") + F.lit(k) * iqr}
     )
+    if together:
+        return table.select(*group_cols, "column_name", "n", "q1", "q3", "lower", "upper", "lo", "hi")
     if limits is not None:
         lim = quantile_table(df, cols, {"lo": limits[0], "hi": limits[1]}, "floor", group_cols)
         table = table.join(lim.drop("n"), on=[*group_cols, "column_name"])
@@ -60,16 +65,13 @@ def iqr_flags(
             }
         )
     wide = _wide(bounds, group_cols, cols, ["lower", "upper"])
-    joined = df.join(_small(wide, BOUND_ROWS), on=list(group_cols), how="left")
+    joined = df.join(_small(wide), on=list(group_cols), how="left")
     flagged = joined.withColumns(
         {c: _outside(F.col(c), F.col(f"{c}__lower"), F.col(f"{c}__upper")) for c in cols}
     )
     return flagged.drop(*[f"{c}__{s}" for c in cols for s in ("lower", "upper")])
 
 
-BOUND_ROWS = 100_000
-
-
 def _wide(bounds: DataFrame, group_cols, cols, fields) -> DataFrame:
     aggs = [
         F.first(F.when(F.col("column_name") == c, F.col(f)), ignorenulls=True).alias(f"{c}__{f}")

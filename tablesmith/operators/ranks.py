@@ -27,9 +27,12 @@ from tablesmith.session import cut_lineage
 BROADCAST_ROWS = 200_000
 
 
-def _small(df: DataFrame, rows: int) -> DataFrame:
-    """Broadcast a table whose row count is known to be small; otherwise let the planner decide."""
-    return F.broadcast(df) if rows <= BROADCAST_ROWS else df
+def _small(df: DataFrame, rows: int | None = None) -> DataFrame:
+    """Broadcast a table whose row count is at most ``BROADCAST_ROWS``; otherwise leave the join
+    strategy to the planner (a shuffle join). ``rows`` is the known count; without it the table
+    is counted, which callers only do for small fitted tables built from driver-side rows."""
+    n = df.count() if rows is None else rows
+    return F.broadcast(df) if n <= BROADCAST_ROWS else df
 
 
 def values_at_ranks(
@@ -53,6 +56,9 @@ def values_at_ranks(
     data = long_df.select(*group_cols, F.col(value_col).cast("double").alias("_v")).where(
         F.col("_v").isNotNull()
     )
+    # Every pass below scans these values; checkpoint them once so upstream work (such as a
+    # latest-version shuffle) runs a single time and a lost executor recomputes from files.
+    data = cut_lineage(data)
     stats = data.groupBy(*group_cols).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_mn"), F.max("_v").alias("_mx")
     ).collect()

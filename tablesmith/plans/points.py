@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tablesmith.operators.cluster import class_means, cluster_agreement as agreement, kmeans, principal_components
 from tablesmith.operators.som import fit_batch_som
 from tablesmith.operators.tree import agglomerative, cut_tree as label_by_tree
+from tablesmith.operators.ranks import _small
 from tablesmith.operators.vectors import distance
 from tablesmith.session import fresh_dir
 from tablesmith.sources.tables import POINT_COORDS, read_table
@@ -38,10 +39,10 @@ CENTROID_METRICS = [
 def class_centroid_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distance from each point to its class mean under every supported metric.
 
-    The class means are joined back by class (a table with one row per class, broadcast)."""
+    The class means (one row per class) are joined back by class, broadcast when few enough."""
     pts = complete_points(spark, data_dir)
     means = pts.groupBy("class").agg(*[F.avg(c).alias(f"_c_{c}") for c in POINT_COORDS])
-    joined = pts.join(F.broadcast(means), "class")
+    joined = pts.join(_small(means), "class")
     u = [F.col(c) for c in POINT_COORDS]
     c = [F.col(f"_c_{x}") for x in POINT_COORDS]
     cols = [

@@ -223,7 +223,7 @@ def plant_power_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     plants = read_table(spark, data_dir, "plants").select(
         "plant_id", F.trim(F.col("plant_name")).alias("plant_name")
     )
-    joined = cur.where(F.col("power").isNotNull()).join(_small(bounds, 100_000), on="plant_id")
+    joined = cur.where(F.col("power").isNotNull()).join(_small(bounds), on="plant_id")
     flagged = (F.col("power") < F.col("lower")) | (F.col("power") > F.col("upper"))
     after = F.when(flagged, F.least(F.col("hi"), F.greatest(F.col("lo"), F.col("power")))).otherwise(F.col("power"))
     per_plant = joined.groupBy("plant_id").agg(
@@ -234,7 +234,7 @@ def plant_power_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg("power").alias("mean_before"),
         F.avg(after).alias("mean_after"),
     )
-    return per_plant.join(F.broadcast(plants), on="plant_id").select(
+    return per_plant.join(plants, on="plant_id").select(
         "plant_id", "plant_name", F.col("n").cast("long"), "q1", "q3",
         F.col("outliers").cast("long"), "mean_before", "mean_after",
     )

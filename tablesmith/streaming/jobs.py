@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablesmith.operators.ranks import _small
 from tablesmith.operators.versions import clean_nans
 from tablesmith.sources import store
 
@@ -62,7 +63,7 @@ def flag_power_outliers(readings: DataFrame, fences: DataFrame) -> DataFrame:
     """Stream-static join to per-plant fences: power strictly outside them is an outlier; NULL
     when power is NULL or NaN or the plant has no fences."""
     power = F.nanvl(F.col("power"), F.lit(None).cast("double"))
-    joined = readings.join(F.broadcast(fences.select("plant_id", "lower", "upper")), "plant_id", "left")
+    joined = readings.join(_small(fences.select("plant_id", "lower", "upper")), "plant_id", "left")
     return joined.select(
         "reading_id", "plant_id", "loaded_at", power.alias("power"),
         F.when(power.isNull() | F.col("lower").isNull(), F.lit(None).cast("boolean"))
