@@ -30,11 +30,14 @@ def latest_versions(df: DataFrame, key: str, version: str) -> DataFrame:
 
     Rows equal in key and version must be identical (exact repeats), so no tie can change the
     result, and re-running the merge over the same or overlapping loads gives the same table.
-    Column order is kept.
+    Column order is kept. Each column is its own ``max_by``, so a query that uses a few columns
+    lets Catalyst drop the other aggregates and prune those columns from the scan.
     """
-    others = [c for c in df.columns if c != key]
-    picked = df.groupBy(key).agg(F.max_by(F.struct(*others), F.col(version)).alias("_row"))
-    return picked.select(F.col(key), *[F.col(f"_row.{c}").alias(c) for c in others])
+    others = [c for c in df.columns if c not in (key, version)]
+    picked = df.groupBy(key).agg(
+        F.max(F.col(version)).alias(version), *[F.max_by(F.col(c), F.col(version)).alias(c) for c in others]
+    )
+    return picked.select(*df.columns)
 
 
 def merge_versions(current: DataFrame | None, incoming: DataFrame, key: str, version: str) -> DataFrame:
