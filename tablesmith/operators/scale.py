@@ -89,7 +89,7 @@ class FittedScaler:
         return spark.createDataFrame(rows, "column_name string, method string, state string")
 
     def save(self, spark: SparkSession, path: str) -> None:
-        self.state_table(spark).coalesce(1).write.mode("overwrite").parquet(path)
+        self.state_table(spark).coalesce(1).write.mode("errorifexists").parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> FittedScaler:

@@ -98,8 +98,8 @@ class SomModel:
                            "weights": self.weights, "epochs": self.epochs})
 
     def save(self, spark: SparkSession, path: str) -> None:
-        self.codebook(spark).coalesce(1).write.mode("overwrite").parquet(f"{path}/codebook")
-        spark.createDataFrame([(self.to_json(),)], "model string").coalesce(1).write.mode("overwrite").parquet(
+        self.codebook(spark).coalesce(1).write.mode("errorifexists").parquet(f"{path}/codebook")
+        spark.createDataFrame([(self.to_json(),)], "model string").coalesce(1).write.mode("errorifexists").parquet(
             f"{path}/model"
         )
 

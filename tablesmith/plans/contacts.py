@@ -79,12 +79,12 @@ def label_encoding_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Detect categorical columns, fit first-seen codes, write the mapping and the encoded table."""
     out_dir = out_dir or fresh_dir(spark, "label_encoding")
     cur, enc = _encoding(spark, data_dir)
-    detect_categorical(cur, CONTACT_CATEGORIES + CONTACT_NUMERIC).write.mode("overwrite").parquet(
+    detect_categorical(cur, CONTACT_CATEGORIES + CONTACT_NUMERIC).write.mode("errorifexists").parquet(
         f"{out_dir}/detection"
     )
-    enc.mapping_table(spark).write.mode("overwrite").parquet(f"{out_dir}/mapping")
+    enc.mapping_table(spark).write.mode("errorifexists").parquet(f"{out_dir}/mapping")
     encoded = enc.transform(cur.select("contact_id", *CONTACT_CATEGORIES), keep=["contact_id"])
-    encoded.select("contact_id", *CONTACT_CATEGORIES).write.mode("overwrite").parquet(f"{out_dir}/encoded")
+    encoded.select("contact_id", *CONTACT_CATEGORIES).write.mode("errorifexists").parquet(f"{out_dir}/encoded")
     return spark.read.parquet(f"{out_dir}/encoded")
 
 
@@ -168,7 +168,7 @@ def linear_classifier_job(spark: SparkSession, data_dir: str, out_dir: str | Non
     test = model.transform(data.where(F.col("split") == "test"), "score").withColumn(
         "prediction", threshold("score", 0.5)
     )
-    roc_table(test, "label", "score").write.mode("overwrite").parquet(f"{out_dir}/roc")
+    roc_table(test, "label", "score").write.mode("errorifexists").parquet(f"{out_dir}/roc")
     metrics = confusion_metrics(test, "label", "prediction")
     area = auc(test, "label", "score").select("auc")
     return metrics.withColumn("auc", F.lit(area.first()["auc"]).cast("double"))
@@ -243,7 +243,8 @@ def _run_trials(train: DataFrame, test: DataFrame, settings, seed: int):
     rows, models = [], {}
     for trial, (c, gamma, degree) in enumerate(settings, start=1):
         model = fit_svc(train, CONTACT_NUMERIC, "label", c=c, kernel="poly", gamma=gamma, degree=degree,
-                        class_weight="balanced", seed=seed, landmark_rows=marks, epochs=50, tol=1e-2)
+                        class_weight="balanced", seed=seed, landmark_rows=marks, epochs=50, tol=1e-2,
+                        rows_per_partition=40_000)
         f1 = f1_score(model.predict(test, ["label"]), "label", "prediction")
         rows.append((trial, float(c), float(gamma), int(degree), f1))
         models[trial] = model
@@ -288,14 +289,14 @@ def svm_tuning_job(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     out_dir = out_dir or fresh_dir(spark, "svm_tuning")
     train, test = _svm_data(spark, data_dir)
     rows, models, best = _run_trials(train, test, random_settings(seed), seed)
-    spark.createDataFrame(rows, TRIALS_SCHEMA).write.mode("overwrite").parquet(f"{out_dir}/trials")
+    spark.createDataFrame(rows, TRIALS_SCHEMA).write.mode("errorifexists").parquet(f"{out_dir}/trials")
     model = models[best]
     model.save(spark, f"{out_dir}/model")
     scored = model.predict(test, ["contact_id", "label"])
-    scored.write.mode("overwrite").parquet(f"{out_dir}/scored")
+    scored.write.mode("errorifexists").parquet(f"{out_dir}/scored")
     scored = spark.read.parquet(f"{out_dir}/scored")
-    confusion_metrics(scored, "label", "prediction").write.mode("overwrite").parquet(f"{out_dir}/metrics")
-    roc_table(scored, "label", "decision").write.mode("overwrite").parquet(f"{out_dir}/roc")
+    confusion_metrics(scored, "label", "prediction").write.mode("errorifexists").parquet(f"{out_dir}/metrics")
+    roc_table(scored, "label", "decision").write.mode("errorifexists").parquet(f"{out_dir}/roc")
     return scored.select("contact_id", F.col("label").cast("int"), F.col("prediction").cast("int"))
 
 
@@ -319,9 +320,9 @@ def mlp_classifier_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     scored = test.select("contact_id", F.col("label").cast("int"), score.alias("score")).withColumn(
         "prediction", threshold("score", 0.5)
     )
-    scored.write.mode("overwrite").parquet(f"{out_dir}/scored")
+    scored.write.mode("errorifexists").parquet(f"{out_dir}/scored")
     scored = spark.read.parquet(f"{out_dir}/scored")
-    confusion_metrics(scored, "label", "prediction").write.mode("overwrite").parquet(f"{out_dir}/metrics")
+    confusion_metrics(scored, "label", "prediction").write.mode("errorifexists").parquet(f"{out_dir}/metrics")
     return scored
 
 

@@ -99,9 +99,9 @@ def distribution_profile_job(spark: SparkSession, data_dir: str, out_dir: str |
     Freedman-Diaconis histogram (also written)."""
     out_dir = out_dir or fresh_dir(spark, "distribution_profile")
     weeks = _weeks(spark, data_dir).select(*MARKET_COLUMNS)
-    summary_stats(weeks, MARKET_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/summary")
-    fitted_normal_curve(weeks, MARKET_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/normal_curve")
-    fd_histogram(weeks, MARKET_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/histogram")
+    summary_stats(weeks, MARKET_COLUMNS).write.mode("errorifexists").parquet(f"{out_dir}/summary")
+    fitted_normal_curve(weeks, MARKET_COLUMNS).write.mode("errorifexists").parquet(f"{out_dir}/normal_curve")
+    fd_histogram(weeks, MARKET_COLUMNS).write.mode("errorifexists").parquet(f"{out_dir}/histogram")
     return spark.read.parquet(f"{out_dir}/histogram")
 
 
@@ -119,7 +119,7 @@ def scaled_profile(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     weeks = _weeks(spark, data_dir).select(*MARKET_COLUMNS)
     scaled = fit_scalers(weeks, {c: "minmax" for c in MARKET_COLUMNS}, 0.0, 1.0).transform(weeks)
     filled = impute(scaled, MARKET_COLUMNS, "mean")
-    sqrt_histogram(filled, MARKET_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/histogram")
+    sqrt_histogram(filled, MARKET_COLUMNS).write.mode("errorifexists").parquet(f"{out_dir}/histogram")
     return summary_stats(filled, MARKET_COLUMNS)
 
 
@@ -156,7 +156,7 @@ def ridge_regression_job(spark: SparkSession, data_dir: str, out_dir: str | None
     model = fit_linear(complete, MARKET_FEATURES, "sale", alpha=RIDGE_ALPHA)
     ridge_learning_curve(
         complete, MARKET_FEATURES, "sale", "week_id", 5, CURVE_FRACTIONS, RIDGE_ALPHA
-    ).write.mode("overwrite").parquet(f"{out_dir}/learning_curve")
+    ).write.mode("errorifexists").parquet(f"{out_dir}/learning_curve")
     rows = [(f, w) for f, w in zip(model.features, model.weights)] + [("(intercept)", model.intercept)]
     return spark.createDataFrame(rows, "feature string, weight double")
 
@@ -192,7 +192,7 @@ def mape_network_job(
         sync_every=50, label_scale=mean_sale, patience=150,
     )
     net.save(spark, f"{out_dir}/model")
-    history_frame(spark, net).write.mode("overwrite").parquet(f"{out_dir}/history")
+    history_frame(spark, net).write.mode("errorifexists").parquet(f"{out_dir}/history")
     test = complete.where(is_test).select("week_id", "sale", *MARKET_FEATURES)
     scaled = [scaler.model_input(c) for c in MARKET_FEATURES]
     return test.select("week_id", "sale", predict_expr(net, scaled).alias("predicted_sale"))

@@ -79,10 +79,10 @@ def pca_projection_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     out_dir = out_dir or fresh_dir(spark, "pca_projection")
     pts = complete_points(spark, data_dir)
     comps = principal_components(pts, POINT_COORDS)
-    comps.variance_table(spark).write.mode("overwrite").parquet(f"{out_dir}/variance")
+    comps.variance_table(spark).write.mode("errorifexists").parquet(f"{out_dir}/variance")
     comps.project(pts.select("point_id", F.col("class").cast("int"), *POINT_COORDS)).select(
         "point_id", "class", "pc1", "pc2", "pc3", "pc4"
-    ).write.mode("overwrite").parquet(f"{out_dir}/projection")
+    ).write.mode("errorifexists").parquet(f"{out_dir}/projection")
     return spark.read.parquet(f"{out_dir}/projection")
 
 
@@ -93,12 +93,12 @@ def kmeans_clustering_job(spark: SparkSession, data_dir: str, out_dir: str | Non
     out_dir = out_dir or fresh_dir(spark, "kmeans_clustering")
     pts = complete_points(spark, data_dir)
     model = kmeans(pts, POINT_COORDS, "point_id", 6, tol=0.01, seed=seed, settle=True)
-    model.table(spark).write.mode("overwrite").parquet(f"{out_dir}/centroids")
+    model.table(spark).write.mode("errorifexists").parquet(f"{out_dir}/centroids")
     assigned = model.assign(pts.select("point_id", F.col("class").cast("int"), *POINT_COORDS), "cluster")
     assigned = assigned.withColumn("cluster", F.col("cluster").cast("int"))
-    assigned.select("point_id", "class", "cluster").write.mode("overwrite").parquet(f"{out_dir}/assignments")
+    assigned.select("point_id", "class", "cluster").write.mode("errorifexists").parquet(f"{out_dir}/assignments")
     result = spark.read.parquet(f"{out_dir}/assignments")
-    agreement(result, "cluster", "class").write.mode("overwrite").parquet(f"{out_dir}/agreement")
+    agreement(result, "cluster", "class").write.mode("errorifexists").parquet(f"{out_dir}/agreement")
     comps = principal_components(pts, POINT_COORDS)
     comps.project(assigned, 2).select("point_id", "class", "cluster", "pc1", "pc2").write.mode(
         "overwrite"
@@ -121,10 +121,10 @@ def hierarchical_clustering_job(spark: SparkSession, data_dir: str, out_dir: str
     merge table ``(step, left, right, distance, size)``, which it returns."""
     out_dir = out_dir or fresh_dir(spark, "hierarchical_clustering")
     tree, _ = agglomerative(complete_points(spark, data_dir), POINT_COORDS, "point_id", "average")
-    spark.createDataFrame([(tree.to_json(),)], "tree string").coalesce(1).write.mode("overwrite").text(
+    spark.createDataFrame([(tree.to_json(),)], "tree string").coalesce(1).write.mode("errorifexists").text(
         f"{out_dir}/tree_json"
     )
-    tree.table(spark).write.mode("overwrite").parquet(f"{out_dir}/merges")
+    tree.table(spark).write.mode("errorifexists").parquet(f"{out_dir}/merges")
     return spark.read.parquet(f"{out_dir}/merges")
 
 

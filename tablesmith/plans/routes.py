@@ -44,15 +44,15 @@ def route_ingest_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
     out_dir = out_dir or fresh_dir(spark, "route_ingest")
     tables = route_tables(spark, data_dir)
     inst = tables.instances
-    inst.write.mode("overwrite").parquet(f"{out_dir}/instances")
+    inst.write.mode("errorifexists").parquet(f"{out_dir}/instances")
     inst = spark.read.parquet(f"{out_dir}/instances")
     valid = inst.where("is_valid").select("file_name")
-    tables.nodes.join(valid, "file_name").write.mode("overwrite").parquet(f"{out_dir}/nodes")
-    tables.weights.join(valid, "file_name").write.mode("overwrite").parquet(f"{out_dir}/weights")
-    tables.tours.join(valid, "file_name").write.mode("overwrite").parquet(f"{out_dir}/tours")
+    tables.nodes.join(valid, "file_name").write.mode("errorifexists").parquet(f"{out_dir}/nodes")
+    tables.weights.join(valid, "file_name").write.mode("errorifexists").parquet(f"{out_dir}/weights")
+    tables.tours.join(valid, "file_name").write.mode("errorifexists").parquet(f"{out_dir}/tours")
     read_table(spark, data_dir, "route_files").join(
         inst.where(~F.col("is_valid")).select("file_name", "problem"), "file_name"
-    ).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    ).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
     return inst.select(
         "file_name", "instance_id", "type", "dimension", "capacity", "edge_weight_type", "edge_weight_format",
         "node_coord_type", "display_data_type", "node_count", "has_tour", "is_valid",
@@ -153,10 +153,10 @@ def tour_validation(spark: SparkSession, data_dir: str, out_dir: str | None = No
     with their reason; return one row per tour."""
     out_dir = out_dir or fresh_dir(spark, "tour_validation")
     checked = _checked_tours(spark, data_dir)
-    checked.write.mode("overwrite").parquet(f"{out_dir}/checked")
+    checked.write.mode("errorifexists").parquet(f"{out_dir}/checked")
     checked = spark.read.parquet(f"{out_dir}/checked")
-    checked.where(F.col("reason").isNull()).write.mode("overwrite").parquet(f"{out_dir}/valid")
-    checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    checked.where(F.col("reason").isNull()).write.mode("errorifexists").parquet(f"{out_dir}/valid")
+    checked.where(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
     return checked.select("tour_id", "file_name", "reason", "cost")
 
 
@@ -178,7 +178,7 @@ def route_search_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
     out_dir = out_dir or fresh_dir(spark, "route_search")
     tables = route_tables(spark, data_dir)
     found = search_routes(tables, restarts=10, generations=25, seed=seed)
-    found.write.mode("overwrite").parquet(f"{out_dir}/restarts")
+    found.write.mode("errorifexists").parquet(f"{out_dir}/restarts")
     found = spark.read.parquet(f"{out_dir}/restarts")
     costed = found.join(
         tour_costs(found.select("file_name", "restart", "stops"), ["file_name", "restart"], tables).select(
@@ -188,12 +188,12 @@ def route_search_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
     )
     running = running_totals(costed.select("file_name", "instance_id", "restart", "cost"),
                              [("restart", True)], {"best_so_far": "cost"}, ["file_name"], kind="min")
-    running.write.mode("overwrite").parquet(f"{out_dir}/convergence")
+    running.write.mode("errorifexists").parquet(f"{out_dir}/convergence")
     best = costed.groupBy("file_name", "instance_id").agg(
         F.min(F.struct("cost", "restart", "stops")).alias("_b")
     ).select(
         "instance_id", F.col("_b.stops").alias("stops"), F.col("_b.cost").alias("cost"),
         F.col("_b.restart").alias("restart"),
     )
-    best.write.mode("overwrite").parquet(f"{out_dir}/best")
+    best.write.mode("errorifexists").parquet(f"{out_dir}/best")
     return spark.read.parquet(f"{out_dir}/best")

@@ -53,13 +53,13 @@ def star_preparation_job(spark: SparkSession, data_dir: str, out_dir: str | None
     out_dir = out_dir or fresh_dir(spark, "star_preparation")
     stars = _stars(spark, data_dir)
     prepared, enc = prepare_stars(stars)
-    enc.mapping_table(spark).select("column_name", "token", "code").write.mode("overwrite").parquet(
+    enc.mapping_table(spark).select("column_name", "token", "code").write.mode("errorifexists").parquet(
         f"{out_dir}/mapping"
     )
-    enc.transform(stars.select("star_id", *STAR_FEATURES, *ENCODED, "star_type")).write.mode("overwrite").parquet(
+    enc.transform(stars.select("star_id", *STAR_FEATURES, *ENCODED, "star_type")).write.mode("errorifexists").parquet(
         f"{out_dir}/encoded"
     )
-    prepared.write.mode("overwrite").parquet(f"{out_dir}/scaled")
+    prepared.write.mode("errorifexists").parquet(f"{out_dir}/scaled")
     return spark.read.parquet(f"{out_dir}/scaled")
 
 
@@ -106,9 +106,9 @@ def som_mapping_job(spark: SparkSession, data_dir: str, out_dir: str | None = No
     scaled = scaled_measurements(spark, data_dir)
     model = fit_batch_som(scaled, STAR_FEATURES, "star_id", 10, 10, epochs=1000, radius=5.0, decay=0.99, seed=seed)
     model.save(spark, f"{out_dir}/model")
-    model.hits(scaled).write.mode("overwrite").parquet(f"{out_dir}/hits")
-    model.umatrix(spark).write.mode("overwrite").parquet(f"{out_dir}/umatrix")
-    model.component_planes(spark).write.mode("overwrite").parquet(f"{out_dir}/planes")
+    model.hits(scaled).write.mode("errorifexists").parquet(f"{out_dir}/hits")
+    model.umatrix(spark).write.mode("errorifexists").parquet(f"{out_dir}/umatrix")
+    model.component_planes(spark).write.mode("errorifexists").parquet(f"{out_dir}/planes")
     return model.assign(scaled).select(
         "star_id", F.col("star_type").cast("int"), F.col("unit").cast("int"), "x", "y"
     )
@@ -122,7 +122,7 @@ def tsne_embedding_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     prepared, _ = prepare_stars(_stars(spark, data_dir))
     filled = impute(prepared, PREPARED, "mean")
     emb = tsne_embed(filled, PREPARED, "star_id", perplexity=50.0, seed=seed)
-    emb.place(filled, ["star_id", "star_type"]).write.mode("overwrite").parquet(f"{out_dir}/embedding")
+    emb.place(filled, ["star_id", "star_type"]).write.mode("errorifexists").parquet(f"{out_dir}/embedding")
     return spark.read.parquet(f"{out_dir}/embedding")
 
 

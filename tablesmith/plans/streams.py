@@ -42,7 +42,7 @@ def stream_outlier_flags(spark: SparkSession, data_dir: str, out_dir: str | None
     cur = current_readings(spark, data_dir)
     year = cur.where((F.col("measured_at") >= utc_instant(2023, 1, 1)) & (F.col("measured_at") < utc_instant(2024, 1, 1)))
     fences = iqr_bounds(year.select("plant_id", "power"), ["power"], group_cols=["plant_id"]).drop("column_name")
-    fences.write.mode("overwrite").parquet(f"{out_dir}/fences")
+    fences.write.mode("errorifexists").parquet(f"{out_dir}/fences")
     fences = spark.read.parquet(f"{out_dir}/fences")
     schema = read_table(spark, data_dir, "turbine_readings").schema
     source = stream_table(spark, _table_path(data_dir, "turbine_readings"), schema)

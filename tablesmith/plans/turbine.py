@@ -81,11 +81,11 @@ def outlier_cleaning_job(spark: SparkSession, data_dir: str, out_dir: str | None
     out_dir = out_dir or fresh_dir(spark, "outlier_cleaning")
     cur = current_readings(spark, data_dir)
     bounds = iqr_bounds(cur, M)
-    bounds.select("column_name", "lower", "upper").write.mode("overwrite").parquet(f"{out_dir}/bounds")
-    value_report(cur, ["reading_id"], M, bounds).where("is_outlier").write.mode("overwrite").parquet(
+    bounds.select("column_name", "lower", "upper").write.mode("errorifexists").parquet(f"{out_dir}/bounds")
+    value_report(cur, ["reading_id"], M, bounds).where("is_outlier").write.mode("errorifexists").parquet(
         f"{out_dir}/outliers"
     )
-    drop_outliers(cur, M, bounds).write.mode("overwrite").parquet(f"{out_dir}/cleaned")
+    drop_outliers(cur, M, bounds).write.mode("errorifexists").parquet(f"{out_dir}/cleaned")
     return spark.read.parquet(f"{out_dir}/cleaned")
 
 
@@ -95,8 +95,8 @@ def winsorize_cleaning_job(spark: SparkSession, data_dir: str, out_dir: str | No
     out_dir = out_dir or fresh_dir(spark, "winsorize_cleaning")
     cur = current_readings(spark, data_dir)
     bounds = iqr_bounds(cur, M, limits=(0.05, 0.90))
-    bounds.write.mode("overwrite").parquet(f"{out_dir}/bounds")
-    winsorize(cur, M, bounds).write.mode("overwrite").parquet(f"{out_dir}/cleaned")
+    bounds.write.mode("errorifexists").parquet(f"{out_dir}/bounds")
+    winsorize(cur, M, bounds).write.mode("errorifexists").parquet(f"{out_dir}/cleaned")
     return spark.read.parquet(f"{out_dir}/cleaned")
 
 
@@ -106,7 +106,7 @@ def scaling_job(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     cur = current_readings(spark, data_dir)
     scaler = fit_scalers(cur, {c: "minmax" for c in M}, lo=0.1, hi=1.0)
     scaler.save(spark, f"{out_dir}/scaler")
-    scaler.transform(cur.select("reading_id", "plant_id", *M)).write.mode("overwrite").parquet(
+    scaler.transform(cur.select("reading_id", "plant_id", *M)).write.mode("errorifexists").parquet(
         f"{out_dir}/scaled"
     )
     return spark.read.parquet(f"{out_dir}/scaled")
@@ -321,7 +321,7 @@ def mlp_regression_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     cur, is_test, scaler, net = _train_power_network(spark, data_dir, seed=seed)
     scaler.save(spark, f"{out_dir}/scaler")
     net.save(spark, f"{out_dir}/model")
-    history_frame(spark, net).write.mode("overwrite").parquet(f"{out_dir}/history")
+    history_frame(spark, net).write.mode("errorifexists").parquet(f"{out_dir}/history")
     scaled_out = predict_expr(net, [scaler.model_input(c) for c in TURBINE_INPUTS])
     predicted = scaler.inverse_expr("power", scaled_out)
     cur.where(is_test).select("reading_id", "power", predicted.alias("predicted_power")).write.mode(

@@ -14,7 +14,7 @@ def delimited_ingest_job(spark: SparkSession, data_dir: str, out_dir: str | None
     a quarantine of rejected lines with a reason; returns the cells."""
     out_dir = out_dir or fresh_dir(spark, "delimited_ingest")
     parsed = ingest_upload_lines(read_table(spark, data_dir, "upload_lines"))
-    parsed["quarantine"].write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    parsed["schemas"].write.mode("overwrite").parquet(f"{out_dir}/schemas")
-    parsed["cells"].write.mode("overwrite").partitionBy("upload_id").parquet(f"{out_dir}/cells")
+    parsed["quarantine"].write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
+    parsed["schemas"].write.mode("errorifexists").parquet(f"{out_dir}/schemas")
+    parsed["cells"].write.mode("errorifexists").partitionBy("upload_id").parquet(f"{out_dir}/cells")
     return spark.read.parquet(f"{out_dir}/cells").select("upload_id", "line_no", "column_name", "value")

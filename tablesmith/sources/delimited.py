@@ -48,7 +48,7 @@ def write_delimited(df: DataFrame, path: str, sep: str = "\t", decimals: int | N
                 for f in df.schema.fields
             ]
         )
-    out.write.mode("overwrite").options(sep=sep, header=True, quote="", escape="", nullValue="").csv(path)
+    out.write.mode("errorifexists").options(sep=sep, header=True, quote="", escape="", nullValue="").csv(path)
 
 
 def ingest_upload_lines(lines: DataFrame, missing: Sequence[str] = MISSING_TOKENS) -> dict[str, DataFrame]:
