@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablesmith.session import fresh_dir
 from tablesmith.sources.delimited import ingest_upload_lines
@@ -17,4 +18,5 @@ def delimited_ingest_job(spark: SparkSession, data_dir: str, out_dir: str | None
     parsed["quarantine"].write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
     parsed["schemas"].write.mode("errorifexists").parquet(f"{out_dir}/schemas")
     parsed["cells"].write.mode("errorifexists").partitionBy("upload_id").parquet(f"{out_dir}/cells")
-    return spark.read.parquet(f"{out_dir}/cells").select("upload_id", "line_no", "column_name", "value")
+    cells = spark.read.parquet(f"{out_dir}/cells")
+    return cells.select(F.col("upload_id").cast("long"), "line_no", "column_name", "value")
