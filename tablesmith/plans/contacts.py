@@ -239,11 +239,11 @@ def nu_svc(spark: SparkSession, data_dir: str, nu: float = 0.5, seed: int = 42)
 def _run_trials(train: DataFrame, test: DataFrame, settings, seed: int):
     """Fit one balanced polynomial-kernel SVC per setting on shared landmarks, score test F1,
     stop at the first F1 >= the target; returns (trial rows, models by trial)."""
-    marks = sample_rows(train, CONTACT_NUMERIC, "label", 200, seed)
+    marks = sample_rows(train, CONTACT_NUMERIC, "label", 100, seed)
     rows, models = [], {}
     for trial, (c, gamma, degree) in enumerate(settings, start=1):
         model = fit_svc(train, CONTACT_NUMERIC, "label", c=c, kernel="poly", gamma=gamma, degree=degree,
-                        class_weight="balanced", seed=seed, landmark_rows=marks, epochs=50, tol=1e-2,
+                        class_weight="balanced", seed=seed, landmark_rows=marks, epochs=20, tol=1e-2,
                         rows_per_partition=40_000)
         f1 = f1_score(model.predict(test, ["label"]), "label", "prediction")
         rows.append((trial, float(c), float(gamma), int(degree), f1))
