@@ -71,7 +71,7 @@ def categorical_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _encoding(spark: SparkSession, data_dir: str):
-    cur = current_contacts(spark, data_dir)
+    cur = cut_lineage(current_contacts(spark, data_dir))
     return cur, fit_label_encoding(cur, CONTACT_CATEGORIES, ORDER, ("unknown",))
 
 

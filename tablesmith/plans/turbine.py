@@ -25,7 +25,7 @@ from tablesmith.operators.scale import fit_scalers
 from tablesmith.operators.splits import validation_split as seeded_validation_split
 from tablesmith.operators.stats import column_moments
 from tablesmith.operators.versions import clean_nans
-from tablesmith.session import fresh_dir
+from tablesmith.session import cut_lineage, fresh_dir
 from tablesmith.sources import store
 from tablesmith.sources.delimited import read_delimited, write_delimited
 from tablesmith.sources.tables import (
@@ -79,7 +79,7 @@ def outlier_cleaning_job(spark: SparkSession, data_dir: str, out_dir: str | None
     """Fit IQR fences, write the bounds and per-value outlier report, drop rows with any outlier,
     and write the cleaned table; returns the cleaned table as written."""
     out_dir = out_dir or fresh_dir(spark, "outlier_cleaning")
-    cur = current_readings(spark, data_dir)
+    cur = cut_lineage(current_readings(spark, data_dir))
     bounds = iqr_bounds(cur, M)
     bounds.select("column_name", "lower", "upper").write.mode("errorifexists").parquet(f"{out_dir}/bounds")
     value_report(cur, ["reading_id"], M, bounds).where("is_outlier").write.mode("errorifexists").parquet(
@@ -93,7 +93,7 @@ def winsorize_cleaning_job(spark: SparkSession, data_dir: str, out_dir: str | No
     """Clamp IQR outliers into ``[s[floor(0.05n)], s[floor(0.90n)]]`` per measure, keep every row,
     write the bounds-and-limits table and the cleaned table."""
     out_dir = out_dir or fresh_dir(spark, "winsorize_cleaning")
-    cur = current_readings(spark, data_dir)
+    cur = cut_lineage(current_readings(spark, data_dir))
     bounds = iqr_bounds(cur, M, limits=(0.05, 0.90))
     bounds.write.mode("errorifexists").parquet(f"{out_dir}/bounds")
     winsorize(cur, M, bounds).write.mode("errorifexists").parquet(f"{out_dir}/cleaned")
@@ -103,7 +103,7 @@ def winsorize_cleaning_job(spark: SparkSession, data_dir: str, out_dir: str | No
 def scaling_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Min-max every measure to [0.1, 1], save the fitted min and max, write the scaled table."""
     out_dir = out_dir or fresh_dir(spark, "scaling")
-    cur = current_readings(spark, data_dir)
+    cur = cut_lineage(current_readings(spark, data_dir))
     scaler = fit_scalers(cur, {c: "minmax" for c in M}, lo=0.1, hi=1.0)
     scaler.save(spark, f"{out_dir}/scaler")
     scaler.transform(cur.select("reading_id", "plant_id", *M)).write.mode("errorifexists").parquet(
