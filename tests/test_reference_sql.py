@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tablesmith.plans import contacts, market, points, stars, turbine
+from tablesmith.plans import contacts, market, points, stars, streams, turbine
 from tests.frames import assert_same_rows, duck
 
 CASES = [
@@ -27,6 +27,7 @@ CASES = [
     ("random_split", contacts.random_split, contacts.RANDOM_SPLIT_SQL, ["contact_id"]),
     ("kfold_assign", contacts.kfold_assign, contacts.KFOLD_ASSIGN_SQL, ["contact_id"]),
     ("confusion_counts", contacts.confusion_counts, contacts.CONFUSION_COUNTS_SQL, ["branch_id"]),
+    ("contact_stream_scoring", streams.contact_stream_scoring, contacts.CONTACT_STREAM_SCORING_SQL, None),
 ]
 
 
