@@ -7,10 +7,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesmith.llm import language, minhash, mixing, secret_scan, token_cache
+from tablesmith.llm import language, minhash, mixing, quantised, secret_scan, spaced_seeds, token_cache, toxicity, warc, wrappers
 from tablesmith.session import fresh_dir
 
 CONTEXT_TOKENS = 2048
+TOXIC = 0.3
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -60,3 +61,44 @@ def document_secrets(spark: SparkSession, data_dir: str, ledger_dir: str | None
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 85% of their five-word shingles."""
     return minhash.near_duplicates(_table(spark, data_dir, "documents"), percent=85)
+
+
+def toxicity_model(docs: DataFrame, spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """The model of ``docs``, with the labels of documents that are not held out."""
+    labels = _table(spark, data_dir, "labels").where(~held_out()).select("doc_id", "toxic")
+    return toxicity.fit_toxicity(docs, labels)
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, and whether it reaches the limit."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    model = toxicity_model(docs, spark, data_dir)
+    scored = toxicity.score_toxicity(docs.select("doc_id", held_out().alias("held_out"), "text"), model)
+    return scored.select("doc_id", "held_out", F.col("toxicity").alias("score"), (F.col("toxicity") >= TOXIC).cast("int").alias("predicted"))
+
+
+def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a passage of the benchmark, with the benchmark text and the place of the overlap."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    items = _table(spark, data_dir, "benchmark")
+    found = spaced_seeds.overlaps(docs, items)
+    names = items.select("item_id", spaced_seeds.text_key().alias("item")).distinct()
+    return docs.select("doc_id", spaced_seeds.text_key().alias("key")).join(found, "key").join(names, "item").select("doc_id", "item_id", "start", "n_words", "n_same")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = _table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return wrappers.extract_text(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Archive all pages and list what the archives hold."""
+    folder = folder or fresh_dir(spark, "archives")
+    warc.write_archives(_table(spark, data_dir, "pages"), folder)
+    return warc.read_archives(spark, folder)
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and groups of embeddings whose cosine is at least 0.95."""
+    return quantised.similar_vectors(_table(spark, data_dir, "embeddings"), cosine=0.95)
