@@ -4,10 +4,11 @@ Two permutations make all signature coordinates: the first scrambles the shingle
 the second is applied again and again to circularly shifted values. Bands of coordinates are bucket keys.
 
 Texts with equal shingle sets count once. In a bucket, every member is checked against one central
-member instead of against all others. What that can miss are two members whose differences from the
-centre overlap, so a large bucket is dealt anew by MinHashes of those differences, as often as
-needed; in a small bucket the remaining pairs are checked one by one. So a bucket of any size takes
-work in proportion to its rows, and nothing is capped.
+member instead of against all others. In a small bucket the remaining pairs are checked too, but for
+those that are connected already or whose distances from the centre rule a link out. A large bucket
+is dealt anew by narrower keys: members near the centre by what they differ in from it, members that
+are not linked with it by two bands at once. So a group of near copies costs work in proportion to
+its rows, and nothing is capped.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablesmith.llm.bitmap import hash_bitmap, in_bitmap
@@ -27,9 +28,9 @@ from tablesmith.session import cut_lineage
 #: A pair at the threshold of 0.85 meets in none of the bands once in a million, at 0.8 once in 14,000.
 BANDS, ROWS = 24, 5
 #: Buckets up to this size are compared pair by pair.
-SMALL_BUCKET = 16
-#: MinHashes of the difference from a bucket's centre.
-DIFFERENCE_HASHES = 16
+SMALL_BUCKET = 64
+#: MinHashes of the difference from a bucket's centre, and distances of two bands that form one narrower key.
+NEAR_KEYS, BAND_STEPS = 8, (1, 2, 3)
 
 
 def distinct_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -101,52 +102,69 @@ def _sets_of(wanted, width: int):
 
 
 def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``pairs(a, b, ...)`` with both shingle sets as ``left``, ``right`` and whether they are ``linked``."""
+    """``pairs(a, b, ...)`` with both shingle sets as ``left`` and ``right``, the size of their difference as
+    ``gap``, and whether they are ``linked``."""
     one = sets.select(F.col("id").alias("a"), F.col("shingles").alias("left"))
     two = sets.select(F.col("id").alias("b"), F.col("shingles").alias("right"))
-    shared = F.size(F.array_intersect("left", "right"))
-    union = F.size("left") + F.size("right") - shared
-    return pairs.join(two, "b").join(one, "a").withColumn("linked", 100 * shared >= percent * union)
+    both = pairs.join(two, "b").join(one, "a")
+    gap = F.size("left") + F.size("right") - 2 * F.size(F.array_intersect("left", "right"))
+    return both.withColumn("gap", gap).withColumn("linked", F.col("gap") <= _reach(F.size("left"), F.size("right"), percent))
 
 
-def _find_links(rows: DataFrame, sets_for, percent: int) -> DataFrame:
-    """Links ``(a, b)`` that connect all ids whose sets are similar and which share a key in ``rows(key, id)``.
+def _reach(left: Column, right: Column, percent: int) -> Column:
+    """The largest difference of two linked sets of these sizes."""
+    return F.floor((left + right) * (100 - percent) / F.lit(100 + percent) + 1e-9)
 
-    ``home`` marks members known to be linked with the centre of the bucket they come from.
+
+def _near_keys() -> Column:
+    """Keys of a member from its ``difference`` to the centre ``a``: two members that are linked with each
+    other though one is not linked with the centre differ from it in the same shingles."""
+    return F.array(*[F.xxhash64("a", F.lit(k), F.array_min(F.transform("difference", lambda x, k=k: F.xxhash64(x, F.lit(k))))) for k in range(NEAR_KEYS)])
+
+
+def _bucket_links(rows: DataFrame, sets: DataFrame, percent: int, small: int | None) -> tuple[DataFrame, DataFrame]:
+    """Links ``(a, b)`` within the buckets of ``rows(key, id, n, home)``, and each member's comparison with its centre.
+
+    Buckets of up to ``small`` members, or all if it is None, are searched in full. ``home`` marks members that
+    are known to be connected with each other if they share a key.
     """
-    links, sets = None, None
-    rows = rows.withColumn("home", F.lit(False))
-    while True:
-        shared = rows.groupBy("key").agg(F.count("*").alias("n"), F.min("home").alias("settled")).where("n > 1 and not settled")
-        members = cut_lineage(rows.join(shared.select("key", "n"), "key").select("key", "id", "n", "home"))
-        if not members.limit(1).count():
-            break
-        if sets is None:
-            sets = cut_lineage(sets_for(members.select("id")))
-        weight = members.groupBy("id").agg(F.sum("n").alias("weight"))
-        centre = members.join(weight, "id").groupBy("key").agg(F.max(F.struct("weight", (-F.col("id")).alias("minus"))).alias("top"))
-        placed = cut_lineage(members.join(centre.select("key", (-F.col("top.minus")).alias("centre")), "key"))
-        pairs = placed.where("id != centre").groupBy(F.col("centre").alias("a"), F.col("id").alias("b")).agg(F.max("n").alias("n"))
-        compared = _compare(pairs, sets, percent)
-        difference = F.array_union(F.array_except("left", "right"), F.array_except("right", "left"))
-        deal = F.transform(
-            F.sequence(F.lit(1), F.lit(DIFFERENCE_HASHES)),
-            lambda k: F.xxhash64("a", k, F.array_min(F.transform("difference", lambda x: F.xxhash64(x, k)))),
-        )
-        compared = compared.select("a", "b", "linked", F.when(F.col("n") > SMALL_BUCKET, difference).alias("difference"))
-        compared = cut_lineage(compared.select("a", "b", "linked", F.when(F.col("difference").isNotNull(), deal).alias("keys")))
-        found = compared.where("linked").select("a", "b")
-
-        small = placed.where((F.col("n") <= SMALL_BUCKET) & (F.col("id") != F.col("centre")))
-        small = small.join(compared.select(F.col("a").alias("centre"), F.col("b").alias("id"), "linked"), ["centre", "id"])
-        first = small.select("key", F.col("id").alias("a"), F.col("linked").alias("x"))
-        second = small.select("key", F.col("id").alias("b"), F.col("linked").alias("y"))
-        rest = first.join(second, "key").where("a < b and not (x and y)").select("a", "b").distinct()
-        found = found.unionByName(_compare(rest, sets, percent).where("linked").select("a", "b"))
-        found = cut_lineage(found)
-        links = found if links is None else links.unionByName(found)
-        rows = compared.where("keys is not null").select(F.explode("keys").alias("key"), F.col("b").alias("id"), F.col("linked").alias("home"))
-    return links
+    weight = rows.groupBy("id").agg(F.sum("n").alias("weight"))
+    centre = rows.join(weight, "id").groupBy("key").agg(F.max(F.struct("weight", (-F.col("id")).alias("minus"))).alias("top"))
+    placed = cut_lineage(rows.join(centre.select("key", (-F.col("top.minus")).alias("centre")), "key"))
+    pairs = placed.where("id != centre").groupBy(F.col("centre").alias("a"), F.col("id").alias("b")).agg(F.max("n").alias("n"))
+    difference = F.array_union(F.array_except("left", "right"), F.array_except("right", "left"))
+    is_near = F.col("gap") <= 2 * _reach(F.size("left"), F.size("right"), percent)
+    wide = F.lit(False) if small is None else F.col("n") > small
+    compared = _compare(pairs, sets, percent).withColumn("difference", F.when(wide & is_near, difference))
+    keys = F.when(F.col("difference").isNotNull(), _near_keys())
+    compared = cut_lineage(compared.select("a", "b", "n", "linked", "gap", F.size("right").alias("size"), keys.alias("keys")))
+
+    members = placed.where("id != centre") if small is None else placed.where((F.col("id") != F.col("centre")) & (F.col("n") <= small))
+    members = members.join(compared.select(F.col("a").alias("centre"), F.col("b").alias("id"), "linked", "gap", "size"), ["centre", "id"])
+    one, two = (members.select("key", *(F.col(c).alias(c + end) for c in ("id", "home", "linked", "gap", "size"))) for end in ("_a", "_b"))
+    open_pair = (F.col("id_a") < F.col("id_b")) & ~(F.col("linked_a") & F.col("linked_b")) & ~(F.col("home_a") & F.col("home_b"))
+    possible = F.abs(F.col("gap_a") - F.col("gap_b")) <= _reach(F.col("size_a"), F.col("size_b"), percent)
+    rest = one.join(two, "key").where(open_pair & possible).groupBy(F.col("id_a").alias("a"), F.col("id_b").alias("b")).agg(F.lit(1).alias("one"))
+    links = compared.where("linked").select("a", "b").unionByName(_compare(rest.select("a", "b"), sets, percent).where("linked").select("a", "b"))
+    return cut_lineage(links), compared
+
+
+def _shared(rows: DataFrame) -> DataFrame:
+    """Rows whose key others have too, with their number ``n``; not those of keys whose members are all connected."""
+    counts = rows.groupBy("key").agg(F.count("*").alias("n"), F.min("home").alias("settled")).where("n > 1 and not settled")
+    return cut_lineage(rows.join(counts.select("key", "n"), "key"))
+
+
+def _find_links(groups: DataFrame, sets_for, percent: int) -> DataFrame:
+    """Links ``(a, b)`` that connect all similar sets of ``groups(id, bands)``."""
+    rows = _shared(groups.select(F.explode("bands").alias("key"), "id", F.lit(False).alias("home")))
+    sets = cut_lineage(sets_for(rows.select("id")))
+    links, compared = _bucket_links(rows, sets, percent, SMALL_BUCKET)
+    near = compared.where("keys is not null").select(F.explode("keys").alias("key"), F.col("b").alias("id"), F.col("linked").alias("home"))
+    apart = compared.where(f"n > {SMALL_BUCKET} and not linked").select(F.col("b").alias("id")).distinct().join(groups, "id")
+    two_bands = F.array(*[F.xxhash64(F.col("bands")[k], F.col("bands")[(k + step) % BANDS]) for step in BAND_STEPS for k in range(BANDS)])
+    narrow = _shared(near.unionByName(apart.select(F.explode(two_bands).alias("key"), "id", F.lit(False).alias("home"))))
+    return links.unionByName(_bucket_links(narrow, sets, percent, None)[0])
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
@@ -169,12 +187,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataF
         rows = docs.where("doc_id is not null").select("doc_id", "text", F.xxhash64(F.col("doc_id").cast("long")).alias("slot"))
         return rows.mapInArrow(_sets_of(wanted, width), "id long, shingles array<long>").distinct()
 
-    links = _find_links(groups.select(F.explode("bands").alias("key"), "id"), sets_for, percent)
     rows = described.join(groups.select("high", "low", "id"), ["high", "low"], "left")
-    if links is None:
-        rows = rows.withColumn("component", F.lit(None).cast("long"))
-    else:
-        rows = rows.join(components(links), "id", "left")
+    rows = rows.join(components(_find_links(groups, sets_for, percent)), "id", "left")
     component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "id", "doc_id")).otherwise(F.col("doc_id"))
     component = F.when(F.col("doc_id").isNotNull(), component)
     return rows.select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
