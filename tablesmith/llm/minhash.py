@@ -162,7 +162,11 @@ def _find_links(groups: DataFrame, sets_for, percent: int) -> DataFrame:
     links, compared = _bucket_links(rows, sets, percent, SMALL_BUCKET)
     near = compared.where("keys is not null").select(F.explode("keys").alias("key"), F.col("b").alias("id"), F.col("linked").alias("home"))
     apart = compared.where(f"n > {SMALL_BUCKET} and not linked").select(F.col("b").alias("id")).distinct().join(groups, "id")
-    two_bands = F.array(*[F.xxhash64(F.col("bands")[k], F.col("bands")[(k + step) % BANDS]) for step in BAND_STEPS for k in range(BANDS)])
+    # whoever shares a small bucket has been compared, so only pairs of bands whose buckets are both large are left
+    apart = apart.join(rows.where(F.col("n") > SMALL_BUCKET).groupBy("id").agg(F.collect_set("key").alias("large")), "id")
+    large = F.transform("bands", lambda band: F.when(F.array_contains("large", band), band))
+    pairs = [(large[k], large[(k + step) % BANDS]) for step in BAND_STEPS for k in range(BANDS)]
+    two_bands = F.array_compact(F.array(*[F.when(one.isNotNull() & two.isNotNull(), F.xxhash64(one, two)) for one, two in pairs]))
     narrow = _shared(near.unionByName(apart.select(F.explode(two_bands).alias("key"), "id", F.lit(False).alias("home"))))
     return links.unionByName(_bucket_links(narrow, sets, percent, None)[0])
 

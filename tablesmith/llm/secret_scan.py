@@ -92,6 +92,6 @@ def mask_secrets(docs: DataFrame, ledger_dir: str, mask: str = "[secret]", rules
         out = F.when(span["start"] >= done["at"], F.concat(done["out"], gap, F.lit(mask))).otherwise(done["out"])
         return F.struct(F.greatest(done["at"], span["end"]).alias("at"), out.alias("out"))
 
-    rest = lambda done: F.concat(done["out"], F.substring(F.col("text"), done["at"] + 1, F.length("text")))
+    rest = lambda done: F.concat(done["out"], F.substring(F.col("text"), done["at"] + 1, F.length("text")))
     masked = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(F.aggregate("_spans", start, step, rest))
     return docs.withColumn("_blob", blob_id()).join(ledger, "_blob", "left").withColumn("text", masked).select(*docs.columns)
