@@ -83,7 +83,7 @@ def label_encoding_job(spark: SparkSession, data_dir: str, out_dir: str | None =
         f"{out_dir}/detection"
     )
     enc.mapping_table(spark).write.mode("errorifexists").parquet(f"{out_dir}/mapping")
-    encoded = enc.transform(cur.select("contact_id", *CONTACT_CATEGORIES), keep=["contact_id"])
+    encoded = enc.transform(cur.select("contact_id", *CONTACT_CATEGORIES))
     encoded.select("contact_id", *CONTACT_CATEGORIES).write.mode("errorifexists").parquet(f"{out_dir}/encoded")
     return spark.read.parquet(f"{out_dir}/encoded")
 

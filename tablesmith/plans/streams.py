@@ -7,6 +7,7 @@ a job again with the same ``out_dir`` resumes from the saved progress.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,13 +38,18 @@ def turbine_reading_stream_upsert(spark: SparkSession, data_dir: str, out_dir: s
 
 def stream_outlier_flags(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per-plant floor-index IQR fences of power fitted once on current 2023 readings (written),
-    then every raw reading streamed through them and appended with its flag."""
+    then every raw reading streamed through them and appended with its flag.
+
+    A later call with the same ``out_dir`` uses the written fences and reads only what has come since."""
     out_dir = out_dir or fresh_dir(spark, "stream_outlier_flags")
-    cur = current_readings(spark, data_dir)
-    year = cur.where((F.col("measured_at") >= utc_instant(2023, 1, 1)) & (F.col("measured_at") < utc_instant(2024, 1, 1)))
-    fences = iqr_bounds(year.select("plant_id", "power"), ["power"], group_cols=["plant_id"]).drop("column_name")
-    fences.write.mode("errorifexists").parquet(f"{out_dir}/fences")
-    fences = spark.read.parquet(f"{out_dir}/fences")
+    try:
+        fences = spark.read.parquet(f"{out_dir}/fences")
+    except AnalysisException:  # nothing has been written yet
+        cur = current_readings(spark, data_dir)
+        year = cur.where((F.col("measured_at") >= utc_instant(2023, 1, 1)) & (F.col("measured_at") < utc_instant(2024, 1, 1)))
+        fences = iqr_bounds(year.select("plant_id", "power"), ["power"], group_cols=["plant_id"]).drop("column_name")
+        fences.write.mode("append").parquet(f"{out_dir}/fences")
+        fences = spark.read.parquet(f"{out_dir}/fences")
     schema = read_table(spark, data_dir, "turbine_readings").schema
     source = stream_table(spark, _table_path(data_dir, "turbine_readings"), schema)
     run_append_stream(flag_power_outliers(source, fences), f"{out_dir}/flags", f"{out_dir}/progress")

@@ -218,9 +218,9 @@ def parse_route_files(files: DataFrame) -> RouteTables:
     for cond, label in reversed(problems):
         problem = F.when(F.coalesce(cond, F.lit(False)), F.lit(label)).otherwise(problem)
     node_count = (
-        F.when(has("NODE_COORD_SECTION"), F.col("coord_rows"))
-        .when(has("DISPLAY_DATA_SECTION"), F.col("display_rows"))
-        .when(has("DEMAND_SECTION"), F.col("demand_rows"))
+        F.when(has("NODE_COORD_SECTION"), F.coalesce("coord_rows", F.lit(0)))
+        .when(has("DISPLAY_DATA_SECTION"), F.coalesce("display_rows", F.lit(0)))
+        .when(has("DEMAND_SECTION"), F.coalesce("demand_rows", F.lit(0)))
         .otherwise(n)
     )
     instances = inst.select(
