@@ -5,10 +5,10 @@ the second is applied again and again to circularly shifted values. Bands of coo
 
 Texts with equal shingle sets count once. In a bucket, every member is checked against one central
 member instead of against all others. In a small bucket the remaining pairs are checked too, but for
-those that are connected already or whose distances from the centre rule a link out. A large bucket
-is dealt anew by narrower keys: members near the centre by what they differ in from it, members that
-are not linked with it by two bands at once. So a group of near copies costs work in proportion to
-its rows, and nothing is capped.
+those that links found so far connect, or whose distances from the centre or parity sketches rule a
+link out. A large bucket is dealt anew by narrower keys: members near the centre by what they differ
+in from it, members that are not linked with it by two bands at once. So a group of near copies costs
+work in proportion to its rows, and nothing is capped.
 """
 
 from __future__ import annotations
@@ -31,6 +31,8 @@ BANDS, ROWS = 24, 5
 SMALL_BUCKET = 64
 #: MinHashes of the difference from a bucket's centre, and distances of two bands that form one narrower key.
 NEAR_KEYS, BAND_STEPS = 8, (1, 2, 3)
+#: 64-bit words of a set's parity sketch.
+PARITY_WORDS = 16
 
 
 def distinct_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -63,6 +65,17 @@ def signatures(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return out
 
 
+def parities(n: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """For each set of ``n`` hashes, whether it has an odd number of them in each of 1024 cells.
+
+    Two sets differ in at least as many hashes as their sketches differ in bits, since what they share cancels out.
+    """
+    out = np.zeros(len(n) * PARITY_WORDS, np.uint64)
+    word = (hashes >> np.uint64(6)) % np.uint64(PARITY_WORDS)
+    np.bitwise_xor.at(out, np.repeat(np.arange(len(n)), n) * PARITY_WORDS + word.astype(np.int64), np.uint64(1) << (hashes & np.uint64(63)))
+    return out.reshape(len(n), PARITY_WORDS)
+
+
 def _describe(width: int):
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -96,16 +109,19 @@ def _sets_of(wanted, width: int):
             for piece in slices(batch, "text", 1 << 20):
                 n, hashes = distinct_shingles(piece.column("text"), width)
                 offsets = pa.array(np.r_[0, np.cumsum(n)].astype(np.int32))
-                yield pa.RecordBatch.from_arrays([piece.column("doc_id"), pa.ListArray.from_arrays(offsets, pa.array(hashes.view(np.int64)))], ["id", "shingles"])
+                shingles = pa.ListArray.from_arrays(offsets, pa.array(hashes.view(np.int64)))
+                cells = pa.array(np.arange(len(n) + 1, dtype=np.int32) * PARITY_WORDS)
+                parity = pa.ListArray.from_arrays(cells, pa.array(parities(n, hashes).ravel().view(np.int64)))
+                yield pa.RecordBatch.from_arrays([piece.column("doc_id"), shingles, parity], ["id", "shingles", "parity"])
 
     return sets
 
 
 def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``pairs(a, b, ...)`` with both shingle sets as ``left`` and ``right``, the size of their difference as
-    ``gap``, and whether they are ``linked``."""
+    """``pairs(a, b, ...)`` with both shingle sets as ``left`` and ``right``, the ``parity`` sketch of ``b``, the size
+    of their difference as ``gap``, and whether they are ``linked``."""
     one = sets.select(F.col("id").alias("a"), F.col("shingles").alias("left"))
-    two = sets.select(F.col("id").alias("b"), F.col("shingles").alias("right"))
+    two = sets.select(F.col("id").alias("b"), F.col("shingles").alias("right"), "parity")
     both = pairs.join(two, "b").join(one, "a")
     gap = F.size("left") + F.size("right") - 2 * F.size(F.array_intersect("left", "right"))
     return both.withColumn("gap", gap).withColumn("linked", F.col("gap") <= _reach(F.size("left"), F.size("right"), percent))
@@ -122,53 +138,73 @@ def _near_keys() -> Column:
     return F.array(*[F.xxhash64("a", F.lit(k), F.array_min(F.transform("difference", lambda x, k=k: F.xxhash64(x, F.lit(k))))) for k in range(NEAR_KEYS)])
 
 
-def _bucket_links(rows: DataFrame, sets: DataFrame, percent: int, small: int | None) -> tuple[DataFrame, DataFrame]:
-    """Links ``(a, b)`` within the buckets of ``rows(key, id, n, home)``, and each member's comparison with its centre.
+def _place(rows: DataFrame, part: DataFrame) -> DataFrame:
+    """``rows`` with the ``part`` that each ``id`` belongs to; an id without links is its own."""
+    return rows.join(part, "id", "left").withColumn("part", F.coalesce("part", "id"))
+
+
+def _parts(links: DataFrame) -> DataFrame:
+    """``(id, part)``: ids of one part are connected by ``links(a, b)``; a component may still have several parts.
 
-    Buckets of up to ``small`` members, or all if it is None, are searched in full. ``home`` marks members that
-    are known to be connected with each other if they share a key.
+    Each id follows its neighbour with the most links, and that one's. This spares the passes of a full
+    search for components where it only saves comparisons.
+    """
+    degree = links.groupBy("a").agg(F.count("*").alias("degree"))
+    ends = links.select("a", "b").unionByName(degree.select("a", F.col("a").alias("b")))
+    hub = cut_lineage(ends.join(degree, "a").groupBy("b").agg(F.max(F.struct("degree", "a")).alias("top")).select(F.col("b").alias("id"), F.col("top.a").alias("hub")))
+    return hub.join(hub.select(F.col("id").alias("hub"), F.col("hub").alias("part")), "hub").select("id", "part")
+
+
+def _bucket_links(rows: DataFrame, links: DataFrame | None, sets: DataFrame, percent: int, small: int | None) -> tuple[DataFrame, DataFrame]:
+    """``links(a, b)`` and those found in the buckets of ``rows(key, id, n)``, and each member's comparison with its centre.
+
+    Buckets of up to ``small`` members, or all if it is None, are searched for every link between parts.
     """
     weight = rows.groupBy("id").agg(F.sum("n").alias("weight"))
     centre = rows.join(weight, "id").groupBy("key").agg(F.max(F.struct("weight", (-F.col("id")).alias("minus"))).alias("top"))
-    placed = cut_lineage(rows.join(centre.select("key", (-F.col("top.minus")).alias("centre")), "key"))
-    pairs = placed.where("id != centre").groupBy(F.col("centre").alias("a"), F.col("id").alias("b")).agg(F.max("n").alias("n"))
+    placed = cut_lineage(rows.join(centre.select("key", (-F.col("top.minus")).alias("centre")), "key").where("id != centre"))
+    pairs = placed.groupBy(F.col("centre").alias("a"), F.col("id").alias("b")).agg(F.max("n").alias("n"))
     difference = F.array_union(F.array_except("left", "right"), F.array_except("right", "left"))
     is_near = F.col("gap") <= 2 * _reach(F.size("left"), F.size("right"), percent)
     wide = F.lit(False) if small is None else F.col("n") > small
     compared = _compare(pairs, sets, percent).withColumn("difference", F.when(wide & is_near, difference))
     keys = F.when(F.col("difference").isNotNull(), _near_keys())
-    compared = cut_lineage(compared.select("a", "b", "n", "linked", "gap", F.size("right").alias("size"), keys.alias("keys")))
-
-    members = placed.where("id != centre") if small is None else placed.where((F.col("id") != F.col("centre")) & (F.col("n") <= small))
-    members = members.join(compared.select(F.col("a").alias("centre"), F.col("b").alias("id"), "linked", "gap", "size"), ["centre", "id"])
-    one, two = (members.select("key", *(F.col(c).alias(c + end) for c in ("id", "home", "linked", "gap", "size"))) for end in ("_a", "_b"))
-    open_pair = (F.col("id_a") < F.col("id_b")) & ~(F.col("linked_a") & F.col("linked_b")) & ~(F.col("home_a") & F.col("home_b"))
-    possible = F.abs(F.col("gap_a") - F.col("gap_b")) <= _reach(F.col("size_a"), F.col("size_b"), percent)
-    rest = one.join(two, "key").where(open_pair & possible).groupBy(F.col("id_a").alias("a"), F.col("id_b").alias("b")).agg(F.lit(1).alias("one"))
-    links = compared.where("linked").select("a", "b").unionByName(_compare(rest.select("a", "b"), sets, percent).where("linked").select("a", "b"))
-    return cut_lineage(links), compared
+    compared = cut_lineage(compared.select("a", "b", "n", "linked", "gap", F.size("right").alias("size"), "parity", keys.alias("keys")))
+    found = compared.where("linked").select("a", "b")
+    links = found if links is None else links.unionByName(found)
+
+    members = placed if small is None else placed.where(F.col("n") <= small)
+    members = members.join(compared.select(F.col("a").alias("centre"), F.col("b").alias("id"), "gap", "size", "parity"), ["centre", "id"])
+    members = cut_lineage(_place(members.select("key", "id", "gap", "size", "parity"), _parts(links)))
+    one, two = (members.select("key", *(F.col(c).alias(c + end) for c in ("id", "part", "gap", "size", "parity"))) for end in ("_a", "_b"))
+    reach = _reach(F.col("size_a"), F.col("size_b"), percent)
+    odd = sum((F.bit_count(F.col("parity_a")[k].bitwiseXOR(F.col("parity_b")[k])) for k in range(PARITY_WORDS)), F.lit(0))
+    possible = (F.abs(F.col("gap_a") - F.col("gap_b")) <= reach) & (odd <= reach)
+    rest = one.join(two, "key").where((F.col("id_a") < F.col("id_b")) & (F.col("part_a") != F.col("part_b")) & possible)
+    rest = rest.groupBy(F.col("id_a").alias("a"), F.col("id_b").alias("b")).agg(F.lit(1).alias("one"))
+    return links.unionByName(cut_lineage(_compare(rest.select("a", "b"), sets, percent).where("linked").select("a", "b"))), compared
 
 
 def _shared(rows: DataFrame) -> DataFrame:
-    """Rows whose key others have too, with their number ``n``; not those of keys whose members are all connected."""
-    counts = rows.groupBy("key").agg(F.count("*").alias("n"), F.min("home").alias("settled")).where("n > 1 and not settled")
-    return cut_lineage(rows.join(counts.select("key", "n"), "key"))
+    """``rows(key, id, part)`` whose key joins several parts, with the number ``n`` of the key's rows."""
+    counts = rows.groupBy("key").agg(F.count("*").alias("n"), F.min("part").alias("first"), F.max("part").alias("last")).where("first != last")
+    return cut_lineage(rows.select("key", "id").join(counts.select("key", "n"), "key"))
 
 
 def _find_links(groups: DataFrame, sets_for, percent: int) -> DataFrame:
     """Links ``(a, b)`` that connect all similar sets of ``groups(id, bands)``."""
-    rows = _shared(groups.select(F.explode("bands").alias("key"), "id", F.lit(False).alias("home")))
+    rows = _shared(groups.select(F.explode("bands").alias("key"), "id", F.col("id").alias("part")))
     sets = cut_lineage(sets_for(rows.select("id")))
-    links, compared = _bucket_links(rows, sets, percent, SMALL_BUCKET)
-    near = compared.where("keys is not null").select(F.explode("keys").alias("key"), F.col("b").alias("id"), F.col("linked").alias("home"))
+    links, compared = _bucket_links(rows, None, sets, percent, SMALL_BUCKET)
+    near = compared.where("keys is not null").select(F.explode("keys").alias("key"), F.col("b").alias("id"))
     apart = compared.where(f"n > {SMALL_BUCKET} and not linked").select(F.col("b").alias("id")).distinct().join(groups, "id")
     # whoever shares a small bucket has been compared, so only pairs of bands whose buckets are both large are left
     apart = apart.join(rows.where(F.col("n") > SMALL_BUCKET).groupBy("id").agg(F.collect_set("key").alias("large")), "id")
     large = F.transform("bands", lambda band: F.when(F.array_contains("large", band), band))
     pairs = [(large[k], large[(k + step) % BANDS]) for step in BAND_STEPS for k in range(BANDS)]
     two_bands = F.array_compact(F.array(*[F.when(one.isNotNull() & two.isNotNull(), F.xxhash64(one, two)) for one, two in pairs]))
-    narrow = _shared(near.unionByName(apart.select(F.explode(two_bands).alias("key"), "id", F.lit(False).alias("home"))))
-    return links.unionByName(_bucket_links(narrow, sets, percent, None)[0])
+    narrow = _shared(_place(near.unionByName(apart.select(F.explode(two_bands).alias("key"), "id")), _parts(links)))
+    return _bucket_links(narrow, links, sets, percent, None)[0]
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
@@ -189,7 +225,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataF
     def sets_for(ids: DataFrame) -> DataFrame:
         wanted = docs.sparkSession.sparkContext.broadcast(hash_bitmap(ids.select(F.xxhash64("id").alias("slot")), "slot"))
         rows = docs.where("doc_id is not null").select("doc_id", "text", F.xxhash64(F.col("doc_id").cast("long")).alias("slot"))
-        return rows.mapInArrow(_sets_of(wanted, width), "id long, shingles array<long>").distinct()
+        return rows.mapInArrow(_sets_of(wanted, width), "id long, shingles array<long>, parity array<long>").distinct()
 
     rows = described.join(groups.select("high", "low", "id"), ["high", "low"], "left")
     rows = rows.join(components(_find_links(groups, sets_for, percent)), "id", "left")
