@@ -23,6 +23,9 @@ METRICS = (
     "canberra",
     "braycurtis",
     "cosine",
+    "hamming",
+    "jaccard",
+    "dice",
 )
 
 
@@ -37,11 +40,25 @@ def _sum(terms: Sequence[Column]) -> Column:
     return out
 
 
+def _counted(metric: str, count) -> Column:
+    """Distances made of counts of coordinates; ``count`` takes a test of a coordinate pair."""
+    if metric == "dice":
+        both = count(lambda x, y: (x != 0) & (y != 0))
+        one = count(lambda x, y: (x != 0) != (y != 0))
+        return F.coalesce(F.try_divide(one, 2 * both + one), one)
+    unequal = count(lambda x, y: x != y)
+    if metric == "hamming":
+        return unequal
+    return F.coalesce(F.try_divide(unequal, count(lambda x, y: (x != 0) | (y != 0))), unequal)
+
+
 def distance(u: Sequence, v: Sequence, metric: str = "sq_euclidean", p: float | None = None) -> Column:
     """Distance between two equal-length vectors given as columns or numbers.
 
     ``minkowski`` needs its order ``p``. Canberra terms with a zero denominator count 0; cosine
-    is ``1 - u.v/(|u||v|)`` and NULL when either norm is 0.
+    is ``1 - u.v/(|u||v|)`` and NULL when either norm is 0. Hamming counts unequal coordinates,
+    Jaccard divides that by the coordinates that are not both 0, and Dice only asks which
+    coordinates are 0; two zero vectors are 0 apart under each.
     """
     if len(u) != len(v) or not u:
         raise ValueError("vectors must be non-empty and of equal length")
@@ -76,6 +93,8 @@ def distance(u: Sequence, v: Sequence, metric: str = "sq_euclidean", p: float |
         return F.when((nu == 0) | (nv == 0), F.lit(None).cast("double")).otherwise(
             F.lit(1.0) - dot / (nu * nv)
         )
+    if metric in ("hamming", "jaccard", "dice"):
+        return _counted(metric, lambda test: _sum([test(x, y).cast("double") for x, y in zip(a, b)]))
     raise ValueError(f"unknown metric {metric!r}")
 
 
@@ -109,6 +128,8 @@ def array_distance(u: Column, v: Column, metric: str = "sq_euclidean", p: float
         nu = F.sqrt(total(lambda x, y: x * x))
         nv = F.sqrt(total(lambda x, y: y * y))
         return F.when((nu == 0) | (nv == 0), F.lit(None).cast("double")).otherwise(F.lit(1.0) - dot / (nu * nv))
+    if metric in ("hamming", "jaccard", "dice"):
+        return _counted(metric, lambda test: total(lambda x, y: test(x, y).cast("double")))
     raise ValueError(f"unknown metric {metric!r}")
 
 

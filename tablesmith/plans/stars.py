@@ -7,6 +7,8 @@ from the stars with the twenty smallest ids, which makes its hits, U-matrix and
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,8 @@ from tablesmith.operators.encode import fit_label_encoding
 from tablesmith.operators.impute import impute
 from tablesmith.operators.scale import fit_scalers
 from tablesmith.operators.som import SomModel, fit_batch_som
-from tablesmith.session import fresh_dir
+from tablesmith.operators.vectors import METRICS, distance
+from tablesmith.session import cut_lineage, fresh_dir
 from tablesmith.sources.tables import STAR_FEATURES, read_table
 
 ENCODED = ["color", "spectral_class"]
@@ -71,6 +74,44 @@ def kmeans_fit(spark: SparkSession, data_dir: str, metric: str = "sq_euclidean",
     return model.table(spark)
 
 
+def _nearest_means(stars: DataFrame, centres: dict[str, dict[int, list[float]]]) -> dict[tuple[str, int], tuple[int, list[float]]]:
+    """Size and mean of each metric's clusters, all metrics in one pass; empty clusters are left out."""
+    point = [F.col(c) for c in STAR_FEATURES]
+    choices = []
+    for metric, means in centres.items():
+        undefined = F.lit(1.0 if metric == "cosine" else 0.0)  # a zero vector has no direction
+        options = [F.struct(F.coalesce(distance(point, mean, metric, 3.0), undefined).alias("d"), F.lit(k).alias("cluster")) for k, mean in means.items()]
+        nearest = F.least(*options) if len(options) > 1 else options[0]
+        choices.append(F.struct(F.lit(metric).alias("metric"), nearest["cluster"].alias("cluster")))
+    chosen = stars.select(*STAR_FEATURES, F.explode(F.array(*choices)).alias("c"))
+    found = chosen.groupBy("c.metric", "c.cluster").agg(F.count("*").alias("size"), *[F.avg(c).alias(c) for c in STAR_FEATURES]).collect()
+    return {(r["metric"], r["cluster"]): (r["size"], [r[c] for c in STAR_FEATURES]) for r in found}
+
+
+def kmeans_metric_sweep(spark: SparkSession, data_dir: str, tol: float = 0.01, rounds: int = 100) -> DataFrame:
+    """Centroids and sizes of the scaled measurements under every metric, to compare the metrics.
+
+    All start at the means of the star types and move until none moves farther than ``tol``.
+    """
+    stars = cut_lineage(scaled_measurements(spark, data_dir))
+    types = stars.where("star_type is not null").groupBy("star_type").agg(*[F.avg(c).alias(c) for c in STAR_FEATURES]).orderBy("star_type").collect()
+    start = {k: [r[c] for c in STAR_FEATURES] for k, r in enumerate(types, 1)}
+    centres = {metric: dict(start) for metric in METRICS} if start else {}
+    moving = dict(centres)
+    for _ in range(rounds):
+        if not moving:
+            break
+        means = _nearest_means(stars, moving)
+        for metric, old in list(moving.items()):
+            centres[metric] = {k: means.get((metric, k), (0, mean))[1] for k, mean in old.items()}
+            moving[metric] = centres[metric]
+            if all(math.dist(old[k], mean) <= tol for k, mean in centres[metric].items()):
+                del moving[metric]
+    sizes = _nearest_means(stars, centres) if centres else {}
+    rows = [(metric.replace("_", ""), k, sizes.get((metric, k), (0,))[0], *mean) for metric, means in centres.items() for k, mean in means.items()]
+    return spark.createDataFrame(rows, "metric string, cluster int, size long, " + ", ".join(f"{c} double" for c in STAR_FEATURES))
+
+
 def fixed_map(spark: SparkSession, data_dir: str, width: int = 5, height: int = 4) -> tuple[SomModel, DataFrame]:
     """The fixed map whose unit ``u`` is the scaled star with the ``(u+1)``-th smallest id."""
     scaled = scaled_measurements(spark, data_dir)
