@@ -2,7 +2,7 @@
 
 Insults hide behind digits and symbols (1d10t), gaps (i d i o t) and repeated letters (idiooot). Such
 pieces become a lattice of possible letters, and a Viterbi search under a character language model picks
-the likeliest word. The language model counts four-letter sequences over the whole corpus. Words of the
+the likeliest words; a gap in it is either nothing or a word break. The language model counts four-letter sequences over the whole corpus. Words of the
 restored text are then weighed by how much more often they occur in texts labelled toxic.
 """
 
@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import re
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 from math import exp, log
 
 import numpy as np
@@ -28,16 +29,20 @@ LOOKALIKES = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "il", "|": "il", "+": "t", "(": "c", "€": "e", "£": "l", "*": "aeiou",
 }
-#: Log-probabilities of the channel: a lookalike, a symbol put in between, a letter repeated.
-SWAPPED, INSERTED, REPEATED = -1.0, -2.5, -0.7
+#: Log-probabilities of the channel: a lookalike, a symbol put in between, a letter repeated, a gap within a word.
+SWAPPED, INSERTED, REPEATED, GAPPED = -1.0, -2.5, -0.7, -1.0
+#: A gap is nothing or a word break.
+GAPS = [("", GAPPED), (" ", 0.0)]
 SIZE = 27  # a to z after the word boundary
 #: Labelled rows from which the word weights are learned; beyond it the rows with the lowest hashes count.
 TRAINING_ROWS = 20_000
 LETTERS = re.compile(r"[^\W\d_]+")
-#: Pieces that may hide a word: letters mixed with digits or symbols, a letter three times, single letters in a row.
-MIXED = re.compile(r"[^\W_]*(?:[^\W\d_][0-9@$!|+(€£*]+|[0-9@$!|+(€£*]+[^\W\d_])[\w@$!|+(€£*]*")
-TRIPLED = re.compile(r"[^\W\d_]*?([^\W\d_])\1\1[^\W\d_]*")
-SPACED = re.compile(r"(?<![\w@$])[\w@$!](?:[ ._\-*]{1,2}[\w@$!]){2,}(?![\w@$])")
+#: Letters, digits and the symbols that may stand for letters.
+PIECE = re.compile(r"[\w@$!|+(€£*]+")
+TRIPLED = re.compile(r"([^\W\d_])\1\1")
+#: What may part the letters of one word, and single letters parted by it.
+GAP = r"[ .\-]{1,2}"
+SPACED = re.compile(rf"(?<![\w@$])[\w@$!](?:{GAP}[\w@$!]){{2,}}(?![\w@$])")
 #: Restored spellings that one Python worker remembers.
 REMEMBERED = 100_000
 
@@ -85,12 +90,14 @@ def letter_model(docs: DataFrame) -> np.ndarray:
     return np.log(prob).astype(np.float32)
 
 
-def lattice(piece: str) -> list[list[tuple[str, float]]]:
-    """For each run of equal characters, the letters it may stand for with the channel's log-probability."""
+def lattice(piece: str, gaps: list[tuple[str, float]] = GAPS) -> list[list[tuple[str, float]]]:
+    """For each run of equal characters, the letters it may stand for with the channel's log-probability, and for each gap ``gaps``."""
     out = []
-    for run in re.finditer(r"(.)\1*", plain_letters(piece), re.S):
+    for run in re.finditer(r"[ .\-]+|(.)\1*", plain_letters(piece), re.S):
         char, length = run[1], len(run[0])
-        if "a" <= char <= "z":
+        if char is None:
+            out.append(gaps)
+        elif "a" <= char <= "z":
             once = REPEATED * (length > 1)
             out.append([(char, once if length > 2 else once - 1), (char * 2, 0.0 if length == 2 else once)] if length > 1 else [(char, 0.0)])
         elif char in LOOKALIKES:
@@ -98,10 +105,10 @@ def lattice(piece: str) -> list[list[tuple[str, float]]]:
     return out
 
 
-def restore(piece: str, language: np.ndarray) -> str:
-    """The likeliest word behind an obfuscated piece: Viterbi search whose states are the last three letters."""
+def restore(piece: str, language: np.ndarray, gaps: list[tuple[str, float]] = GAPS) -> tuple[str, float]:
+    """The likeliest words behind an obfuscated piece and their log-probability: Viterbi search whose states are the last three letters."""
     states: dict[tuple[int, int, int], tuple[float, tuple]] = {(0, 0, 0): (0.0, ())}
-    for options in [*lattice(piece), [(" ", 0.0)]]:
+    for options in [*lattice(piece, gaps), [(" ", 0.0)]]:
         after: dict[tuple[int, int, int], tuple[float, tuple]] = {}
         for state, (score, path) in states.items():
             for letters, cost in options:
@@ -109,35 +116,89 @@ def restore(piece: str, language: np.ndarray) -> str:
                 for c in letters:
                     code = 0 if c == " " else ord(c) - 96
                     value += float(language[now[0], now[1], now[2], code])
-                    now = (now[1], now[2], code)
+                    now = (now[1], now[2], code) if code else (0, 0, 0)
                 if now not in after or value > after[now][0]:
                     after[now] = (value, (path, letters))
         states = after
-    path, parts = max(states.values(), key=lambda x: x[0])[1], []
+    (score, path), parts = max(states.values(), key=lambda x: x[0]), []
     while path:
         path, letters = path
         parts.append(letters)
-    return "".join(reversed(parts)).strip()
-
-
-def restored_words(text: str, language: np.ndarray, known: dict[str, str]) -> set[str]:
-    """Distinct words of a text in lower case, with those behind obfuscated spellings."""
-    text = text.lower()
-    words = set(LETTERS.findall(text))
-    hidden = {m[0] for m in MIXED.finditer(text)} | {w for w in words if TRIPLED.fullmatch(w)}
-    hidden |= {re.sub(r"[ ._\-]", "", m[0]) for m in SPACED.finditer(text)}
-    for piece in hidden:
-        if piece not in known:
-            if len(known) >= REMEMBERED:
-                known.clear()
-            known[piece] = restore(piece, language)
-        words.add(known[piece])
+    return "".join(reversed(parts)).strip(), score
+
+
+def _readings(piece: str, language: np.ndarray, known: dict[str, tuple[str, ...]]) -> tuple[str, ...]:
+    """The words written in a piece, then those behind it if its spelling may hide any."""
+    if piece not in known:
+        if len(known) >= REMEMBERED:
+            known.clear()
+        words = LETTERS.findall(piece)
+        if words and (words[0] != piece or TRIPLED.search(piece)):
+            words += restore(piece, language)[0].split()
+        known[piece] = tuple(words)
+    return known[piece]
+
+
+class PartedWords:
+    """Finds neighbouring pieces of a text that can make up one of the given words together."""
+
+    def __init__(self, words: Iterable[str] = ()):
+        self.words = set(words)
+        self.begun = {word[:k] for word in self.words for k in range(len(word) + 1)}
+        self.opens: dict[str, bool] = {}
+
+    def continued(self, begun: set[str], piece: str) -> set[str]:
+        """What the beginnings become with any reading of the piece, if that begins a word or is one."""
+        found = {start + piece for start in begun} & self.begun
+        if not LETTERS.fullmatch(piece) or TRIPLED.search(piece):
+            for options in lattice(piece):
+                begun = {start + letters for start in begun for letters, _ in options} & self.begun
+            found |= begun
+        return found - {""}
+
+    def can_open(self, piece: str) -> bool:
+        if piece not in self.opens:
+            if len(self.opens) >= REMEMBERED:
+                self.opens.clear()
+            self.opens[piece] = bool(self.continued({""}, piece))
+        return self.opens[piece]
+
+    def find(self, pieces: list[str], readings: dict[str, tuple[str, ...]]) -> set[tuple[str, ...]]:
+        """Runs of two and more pieces; ``readings`` has each piece, a plain word with itself only."""
+        first = self.begun & readings.keys() | {piece for piece, own in readings.items() if own != (piece,) and self.can_open(piece)} if self.words else ()
+        found = set()
+        for at in [k for k, piece in enumerate(pieces) if piece in first] if first else ():
+            begun, end = self.continued({""}, pieces[at]), at + 1
+            while begun and end < len(pieces):
+                begun, end = self.continued(begun, pieces[end]), end + 1
+                if not begun.isdisjoint(self.words):
+                    found.add(tuple(pieces[at:end]))
+        return found
+
+
+def restored_words(text: str, language: np.ndarray, known: dict[str, tuple[str, ...]], parted: PartedWords | None = None) -> set[str]:
+    """Distinct words of a text in lower case, with those behind obfuscated spellings.
+
+    Pieces that make up one of the ``parted`` words (id iot) count as that word if it is likelier than the pieces as
+    words of their own.
+    """
+    text = text.lower().replace("_", " ")
+    pieces = PIECE.findall(text)
+    readings = {piece: _readings(piece, language, known) for piece in set(pieces)}
+    words = set(chain.from_iterable(readings.values()))
+    for run in SPACED.finditer(text):  # one word, or as many as the search finds
+        words.update(_readings(re.sub(GAP, "", run[0]), language, known), _readings(run[0], language, known))
+    for parts in parted.find(pieces, readings) if parted else ():
+        run = re.search(rf"(?<![\w@$]){GAP.join(map(re.escape, parts))}(?![\w@$])", text)
+        if run:
+            (joined, one), (_, several) = (restore(run[0], language, [gap]) for gap in GAPS)
+            words.update([joined] if one > several else [])
     return words
 
 
 def _words_by_label(language):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, str] = {}
+        known: dict[str, tuple[str, ...]] = {}
         for batch in batches:
             words, toxic = [], []
             for text, label in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist(), strict=True):
@@ -177,9 +238,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, least_share: float = 0.03,
 def _scorer(broadcast):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         language, weights, base = broadcast.value
-        marked, known = set(weights), {}
+        parted, known = PartedWords(weights), {}
         for batch in batches:
-            odds = [base + sum(weights[w] for w in restored_words(t.as_py() or "", language, known) & marked) for t in batch.column("text")]
+            odds = [base + sum(weights[w] for w in restored_words(t.as_py() or "", language, known, parted) & parted.words) for t in batch.column("text")]
             scores = pa.array([1 / (1 + exp(-max(min(x, 50.0), -50.0))) for x in odds])
             names = [n for n in batch.schema.names if n != "text"]
             yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), scores], [*names, "toxicity"])
