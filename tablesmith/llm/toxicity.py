@@ -210,18 +210,17 @@ def _words_by_label(language):
     return count
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, least_share: float = 0.03, least_odds: float = 1.5) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, least_odds: float = 1.5) -> ToxicityModel:
     """Learn the language model from all ``docs(doc_id, text)`` and word weights from those with a label.
 
-    ``labels`` has doc_id and toxic (0 or 1). A word counts if ``least_share`` of the toxic texts have it and its
-    log-odds are above ``least_odds`` with 97.5% confidence, so that neither common words nor those of a
-    few copied texts add up to a toxic score.
+    ``labels`` has doc_id and toxic (0 or 1). A word counts, however rare it is, if its log-odds are above
+    ``least_odds`` with 97.5% confidence. Copies of a text count once, so that their words do not add up to a toxic score.
     """
     session = docs.sparkSession
     language = letter_model(docs)
     chosen = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     chosen = cut_lineage(chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS))
-    training = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
+    training = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("text").agg(F.max("toxic").alias("toxic"))
     counted = training.mapInArrow(_words_by_label(session.sparkContext.broadcast(language)), "word string, toxic int")
     counted = cut_lineage(counted.groupBy("word").agg(F.sum("toxic").alias("bad"), F.count("*").alias("n")))
     texts = counted.where("word = ''").first()
@@ -230,7 +229,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, least_share: float = 0.03,
     bad, good = texts["bad"], texts["n"] - texts["bad"]
     odds = F.log((F.col("bad") + 0.5) / (bad + 1)) - F.log((F.col("n") - F.col("bad") + 0.5) / (good + 1))
     error = F.sqrt(1 / (F.col("bad") + 0.5) + 1 / (F.col("n") - F.col("bad") + 0.5))
-    marked = counted.where((F.col("word") != "") & (F.col("bad") >= max(3, least_share * bad)) & (odds - 1.96 * error >= least_odds))
+    marked = counted.where((F.col("word") != "") & (odds - 1.96 * error >= least_odds))
     weights = {r["word"]: r["odds"] for r in marked.select("word", odds.alias("odds")).collect()}
     return ToxicityModel(language, weights, min(log((bad + 0.5) / (good + 0.5)), -2.0))
 
