@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesmith.llm import language, minhash, mixing, quantised, secret_scan, spaced_seeds, token_cache, toxicity, warc, wrappers
+from tablesmith.llm import (
+    hard_negatives, language, language_model, minhash, mixing, periodic_runs, quantised, secret_scan, spaced_seeds, token_cache, toxicity, warc, wrappers,
+)
 from tablesmith.session import fresh_dir
 
 CONTEXT_TOKENS = 2048
@@ -102,3 +104,33 @@ def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and groups of embeddings whose cosine is at least 0.95."""
     return quantised.similar_vectors(_table(spark, data_dir, "embeddings"), cosine=0.95)
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log-probability of every document under a model of nine tenths of them, chosen by id."""
+    docs = _table(spark, data_dir, "documents")
+    left_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0, F.lit(False))
+    scored = language_model.score_texts(docs, ~left_out)
+    return scored.select("doc_id", left_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def repeat_report(docs: DataFrame) -> DataFrame:
+    """Per document, the number of its repeating stretches, the most repetitive one, and digests of all of them and of
+    the text without the repeats."""
+    found = periodic_runs.fold_repeats(docs.select("doc_id", "text"))
+    # Exponents are compared by cross-multiplication; the first of equal ones stays.
+    top = F.aggregate(
+        F.slice("runs", 2, F.greatest(F.size("runs"), F.lit(1))), F.get("runs", F.lit(0)),
+        lambda best, run: F.when(run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best),
+    )
+    lines = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    found = found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), top.alias("top"), F.sha2(lines, 256).alias("runs_sha256"),
+        F.sha2(F.coalesce("folded", F.lit("")), 256).alias("collapsed_sha256"),
+    )
+    return found.select("doc_id", "n_runs", "top.*", F.expr("1000 * top.length div top.period").alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
+
+
+def training_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives for every fiftieth vector by id."""
+    return hard_negatives.mine_hard_negatives(vectors, F.col("vec_id") % 50 == 0)
