@@ -17,7 +17,7 @@ from tablesmith.operators.linear import LinearModel, fit_linear, grouped_moment_
 from tablesmith.operators.metrics import auc, confusion_metrics, f1_score, roc_points as roc_table, threshold
 from tablesmith.operators.mlp import predict_expr, train_network
 from tablesmith.operators.scale import fit_scalers
-from tablesmith.operators.svm import fit_svc, grid_values, sample_rows
+from tablesmith.operators.svm import SvcSettings, f1_scores, fit_svc, fit_svcs, grid_values
 from tablesmith.operators.profile import summary_stats as column_summary
 from tablesmith.operators.splits import kfold, ordered_split as time_split, position_folds, random_split as seeded_split
 from tablesmith.session import cut_lineage, fresh_dir
@@ -216,7 +216,7 @@ def linear_svc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Soft-margin linear SVC (C = 1, intercept) on z-scored features; labels +1/-1; decision
     value and 0/1 class per held-out contact."""
     train, test = _svm_data(spark, data_dir)
-    model = fit_svc(train, CONTACT_NUMERIC, "label", c=1.0, kernel="linear", epochs=1000, tol=1e-4)
+    model = fit_svc(train, CONTACT_NUMERIC, "label", c=1.0)
     scored = model.predict(test, ["contact_id", "label"])
     return scored.select(
         "contact_id",
@@ -226,32 +226,26 @@ def linear_svc(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def nu_svc(spark: SparkSession, data_dir: str, nu: float = 0.5, seed: int = 42) -> DataFrame:
-    """nu-SVC (nu = 0.5, polynomial kernel gamma 0.1, degree 3, classes balanced, since nu = 0.5
-    is infeasible for the raw class shares) scored on held-out contacts."""
+def nu_svc(spark: SparkSession, data_dir: str, nu: float = 0.7, seed: int = 42) -> DataFrame:
+    """nu-SVC (nu = 0.7, kernel ``(u.v)^3``, both classes weighing the same) scored on held-out contacts."""
     train, test = _svm_data(spark, data_dir)
-    model = fit_svc(train, CONTACT_NUMERIC, "label", nu=nu, kernel="poly", gamma=0.1, degree=3,
-                    class_weight="balanced", seed=seed)
+    model = fit_svc(train, CONTACT_NUMERIC, "label", nu=nu, kernel="poly", degree=3, class_weight="balanced", seed=seed)
     scored = model.predict(test, ["contact_id", "label"])
     return scored.select("contact_id", F.col("label").cast("int"), "decision", F.col("prediction").cast("int"))
 
 
 def _run_trials(train: DataFrame, test: DataFrame, settings, seed: int):
-    """Fit one balanced polynomial-kernel SVC per setting on shared landmarks, score test F1,
-    stop at the first F1 >= the target; returns (trial rows, models by trial)."""
-    marks = sample_rows(train, CONTACT_NUMERIC, "label", 100, seed)
-    rows, models = [], {}
-    for trial, (c, gamma, degree) in enumerate(settings, start=1):
-        model = fit_svc(train, CONTACT_NUMERIC, "label", c=c, kernel="poly", gamma=gamma, degree=degree,
-                        class_weight="balanced", seed=seed, landmark_rows=marks, epochs=20, tol=1e-2,
-                        rows_per_partition=40_000)
-        f1 = f1_score(model.predict(test, ["label"]), "label", "prediction")
+    """Fit one balanced polynomial-kernel SVC per setting, all in the same passes, and score them by test F1.
+    Trials behind the first that reaches the target are left out; returns (trial rows, models by trial, best trial)."""
+    wanted = [SvcSettings(c=c, kernel="poly", gamma=gamma, degree=degree, class_weight="balanced") for c, gamma, degree in settings]
+    fitted = fit_svcs(train, CONTACT_NUMERIC, "label", wanted, landmarks=100, seed=seed)
+    rows = []
+    for trial, ((c, gamma, degree), f1) in enumerate(zip(settings, f1_scores(fitted, test, "label"), strict=True), start=1):
         rows.append((trial, float(c), float(gamma), int(degree), f1))
-        models[trial] = model
         if f1 is not None and f1 >= F1_TARGET:
             break
     best = max(rows, key=lambda r: (-1.0 if r[4] is None else r[4], -r[0]))[0]
-    return [(*r, r[0] == best) for r in rows], models, best
+    return [(*r, r[0] == best) for r in rows], dict(enumerate(fitted, start=1)), best
 
 
 TRIALS_SCHEMA = "trial int, c double, gamma double, degree int, f1 double, chosen boolean"

@@ -147,7 +147,7 @@ def kernel_svc(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     )
     held_out = F.pmod(F.col("point_id"), F.lit(5)) == 0
     model = fit_svc(pts.where(~held_out), POINT_COORDS, "label", c=1.0, kernel="rbf", gamma=0.1,
-                    landmarks=200, seed=seed, epochs=500, tol=1e-3)
+                    landmarks=200, seed=seed)
     scored = model.predict(pts.where(held_out), ["point_id", "label"])
     return scored.select("point_id", F.col("label").cast("int"), F.col("prediction").cast("int"))
 

@@ -106,18 +106,31 @@ def test_network_classifier_accuracy_and_kernel_classifier(spark, sf):
     assert (ring.label == ring.prediction).mean() >= 0.9
 
 
-def test_linear_svc_objective_is_near_optimal(spark, sf):
-    from tablesmith.operators.svm import fit_svc
+def test_linear_svc_is_near_the_optimum_however_rows_are_dealt(spark, sf):
+    from pyspark.ml.classification import LinearSVC
+    from pyspark.ml.feature import VectorAssembler
+
+    from tablesmith.operators.svm import FeatureMap, SvmModel, fit_svc
     from tablesmith.sources.tables import CONTACT_NUMERIC
 
     train, _ = contacts._svm_data(spark, sf)
-    ours = fit_svc(train, CONTACT_NUMERIC, "label", c=1.0, epochs=1000, tol=1e-4)
-    tight = fit_svc(train, CONTACT_NUMERIC, "label", c=1.0, epochs=3000, tol=1e-6)
-    assert ours.objective(train, "label", 1.0) <= 1.01 * tight.objective(train, "label", 1.0)
+    rows = VectorAssembler(inputCols=CONTACT_NUMERIC, outputCol="x").transform(train)
+    solver = LinearSVC(featuresCol="x", labelCol="label", regParam=1 / train.count(), maxIter=300, tol=1e-8, standardization=False)
+    other = solver.fit(rows)
+    optimum = SvmModel(CONTACT_NUMERIC, FeatureMap(), list(other.coefficients), other.intercept).objective(train, "label", 1.0)
+    models = [fit_svc(train.repartition(parts), CONTACT_NUMERIC, "label", c=1.0) for parts in (1, 11)]
+    assert all(m.objective(train, "label", 1.0) <= 1.01 * optimum for m in models)
+    assert models[0].weights == pytest.approx(models[1].weights, rel=1e-6, abs=1e-9)
     out = contacts.linear_svc(spark, sf).toPandas()
     assert set(out.label) <= {1, -1} and ((out.decision > 0).astype(int) == out.prediction).all()
 
 
+def test_nu_svc_beats_chance_in_both_classes(spark, sf):
+    out = contacts.nu_svc(spark, sf).toPandas()
+    shares = [(out.prediction[out.label == k] == k).mean() for k in (0, 1)]
+    assert sum(shares) / 2 > 0.55
+
+
 def test_grid_trials_are_consecutive_with_one_choice(spark, sf):
     trials = contacts.grid_search_trials(spark, sf).toPandas()
     assert list(trials.trial) == list(range(1, len(trials) + 1))

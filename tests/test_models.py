@@ -16,7 +16,7 @@ from tablesmith.operators.metrics import auc, confusion_metrics
 from tablesmith.operators.mlp import _sgd_epoch, np_forward
 from tablesmith.operators.som import SomModel
 from tablesmith.operators.splits import contiguous_folds, kfold, random_split
-from tablesmith.operators.svm import _dual_cd, fit_svc
+from tablesmith.operators.svm import fit_svc, fit_svcs, SvcSettings
 from tablesmith.operators.tree import merge_leaves
 from tablesmith.operators.vectors import distance
 
@@ -90,19 +90,25 @@ def test_network_step_follows_the_gradient():
     assert (ws[0] - new_w[0]) / 1e-3 == pytest.approx(grad, rel=1e-4, abs=1e-7)
 
 
-def _svm_objective(w, b, x, y, c):
-    return 0.5 * w @ w + c * np.maximum(0, 1 - y * (x @ w + b)).sum()
-
-
-def test_dual_coordinate_descent_reaches_the_optimum():
+def test_no_nearby_classifier_has_a_lower_loss(spark):
     rng = np.random.default_rng(6)
-    x = np.r_[rng.normal(1.0, 1.0, size=(80, 2)), rng.normal(-1.0, 1.0, size=(80, 2))]
-    y = np.r_[np.ones(80), -np.ones(80)]
-    w, b = _dual_cd(x, y, np.full(160, 1.0), 2000, 1e-6, np.random.default_rng(0))
-    best = _svm_objective(w, b, x, y, 1.0)
-    for _ in range(200):
-        dw, db = rng.normal(scale=0.05, size=2), rng.normal(scale=0.05)
-        assert _svm_objective(w + dw, b + db, x, y, 1.0) >= best * (1 - 1e-3)
+    x = np.r_[rng.normal(1.0, 1.0, size=(80, 2)), rng.normal(-1.0, 1.0, size=(40, 2))]
+    y = np.r_[np.ones(80), -np.ones(40)]
+    df = spark.createDataFrame([(*map(float, row), int(label > 0)) for row, label in zip(x, y)], "u double, v double, label int")
+    hard, even = fit_svcs(df, ["u", "v"], "label", [SvcSettings(c=2.0), SvcSettings(nu=0.6, class_weight="balanced")])
+
+    def losses(w, b, rho):
+        margin = y * (x @ w + b)
+        balanced = np.where(y > 0, 0.5 / 80, 0.5 / 40) @ np.maximum(0, rho - margin)
+        return 0.5 * w @ w + 2 * np.maximum(0, 1 - margin).sum(), 0.5 * w @ w - 0.6 * rho + balanced
+
+    for k, model in enumerate((hard, even)):
+        rho = 1.0 if model.rho is None else model.rho
+        w, b = np.array(model.weights) * rho, model.bias * rho  # a nu-classifier is scaled to rho = 1
+        best = losses(w, b, rho)[k]
+        for _ in range(300):
+            dw, db, move = rng.normal(scale=0.05 * rho, size=2), rng.normal(scale=0.05 * rho), k * rng.normal(scale=0.05 * rho)
+            assert losses(w + dw, b + db, rho + move)[k] >= best - 2e-3 * abs(best)
 
 
 def test_rbf_classifier_separates_rings(spark):
