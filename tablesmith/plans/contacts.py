@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesmith.operators.encode import detect_categorical, fit_label_encoding
+from tablesmith.operators.encode import EncodingTable, detect_categorical, fit_label_encoding
 from tablesmith.operators.impute import impute
 from tablesmith.operators.linear import LinearModel, fit_linear, grouped_moment_sums, solve_moment_sums
 from tablesmith.operators.metrics import auc, confusion_metrics, f1_score, roc_points as roc_table, threshold
@@ -29,6 +29,7 @@ from tablesmith.sources.tables import (
     labelled_contacts,
     normalised_label,
     read_table,
+    utc_instant,
 )
 
 ORDER = ["contacted_at", "contact_id"]
@@ -82,7 +83,7 @@ def label_encoding_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     detect_categorical(cur, CONTACT_CATEGORIES + CONTACT_NUMERIC).write.mode("errorifexists").parquet(
         f"{out_dir}/detection"
     )
-    enc.mapping_table(spark).write.mode("errorifexists").parquet(f"{out_dir}/mapping")
+    enc.mapping().write.mode("errorifexists").parquet(f"{out_dir}/mapping")
     encoded = enc.transform(cur.select("contact_id", *CONTACT_CATEGORIES))
     encoded.select("contact_id", *CONTACT_CATEGORIES).write.mode("errorifexists").parquet(f"{out_dir}/encoded")
     return spark.read.parquet(f"{out_dir}/encoded")
@@ -90,7 +91,27 @@ def label_encoding_job(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def encoding_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The token-to-code mapping of the contact encoding, with the imputed code of 'unknown'."""
-    return _encoding(spark, data_dir)[1].mapping_table(spark)
+    return _encoding(spark, data_dir)[1].mapping()
+
+
+REUSED_CATEGORIES = [c for c in CONTACT_CATEGORIES if c != "y"]
+
+
+def encoding_reuse_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fit and save the codes of contacts before July 2025, load them in a new session and encode the contacts since
+    then. Tokens that the earlier contacts never held become NULL and are reported with their counts."""
+    out_dir = out_dir or fresh_dir(spark, "encoding_reuse")
+    start = utc_instant(2025, 7, 1)
+    earlier = current_contacts(spark, data_dir).where(F.col("contacted_at") < start)
+    fit_label_encoding(earlier, REUSED_CATEGORIES, ORDER).save(f"{out_dir}/encoding")
+
+    later_session = spark.newSession()
+    encoding = EncodingTable.load(later_session, f"{out_dir}/encoding")
+    later = current_contacts(later_session, data_dir).where(F.col("contacted_at") >= start).select("contact_id", *REUSED_CATEGORIES)
+    later = cut_lineage(later)
+    encoding.unseen(later).write.mode("errorifexists").parquet(f"{out_dir}/unseen_tokens")
+    encoding.transform(later).write.mode("errorifexists").parquet(f"{out_dir}/encoded")
+    return spark.read.parquet(f"{out_dir}/encoded")
 
 
 MODE_COLUMNS = ["job", "marital", "education", "housing", "loan", "age"]

@@ -56,7 +56,7 @@ def star_preparation_job(spark: SparkSession, data_dir: str, out_dir: str | None
     out_dir = out_dir or fresh_dir(spark, "star_preparation")
     stars = _stars(spark, data_dir)
     prepared, enc = prepare_stars(stars)
-    enc.mapping_table(spark).select("column_name", "token", "code").write.mode("errorifexists").parquet(
+    enc.mapping().select("column_name", "token", "code").write.mode("errorifexists").parquet(
         f"{out_dir}/mapping"
     )
     enc.transform(stars.select("star_id", *STAR_FEATURES, *ENCODED, "star_type")).write.mode("errorifexists").parquet(

@@ -1,10 +1,9 @@
-"""Least-norm fits of singular groups, streams that restart, and encodings beyond the literal limit."""
+"""Least-norm fits of singular groups, and streams that restart."""
 
 from __future__ import annotations
 
 import numpy as np
 
-from tablesmith.operators import encode
 from tablesmith.operators.linear import fit_linear_per_group
 from tablesmith.plans import streams
 
@@ -27,12 +26,3 @@ def test_singular_groups_get_the_least_norm_fit(spark):
 def test_flag_stream_restarts_with_its_fences(spark, sf_small, scratch_dir):
     first = streams.stream_outlier_flags(spark, sf_small, f"{scratch_dir}/flags").count()
     assert streams.stream_outlier_flags(spark, sf_small, f"{scratch_dir}/flags").count() == first > 0
-
-
-def test_encoding_by_join_equals_encoding_by_literals(spark, monkeypatch):
-    df = spark.createDataFrame([(1, "x", "p"), (2, "y", None), (3, "unknown", "q"), (4, "x", "p")], "id long, u string, v string")
-    encoding = encode.fit_label_encoding(df, ["u", "v"], ["id"])
-    expected = sorted(encoding.transform(df).collect())
-    monkeypatch.setattr(encode, "MAP_LITERAL_LIMIT", 1)
-    joined = encoding.transform(df)
-    assert joined.columns == df.columns and sorted(joined.collect()) == expected

@@ -135,8 +135,8 @@ def test_first_seen_codes_and_imputed_code(spark):
     rows = [(3, "red"), (1, "Blue"), (2, "red"), (4, "unknown"), (5, "blue "), (6, None)]
     df = spark.createDataFrame(rows, "k int, color string")
     enc = fit_label_encoding(df, ["color"], ["k"], ("unknown",))
-    assert enc.codes["color"] == {"Blue": 0, "red": 1, "blue ": 2}
-    assert enc.imputed["color"] == (0 + 1 + 1 + 2) // 4
+    codes = {r["token"]: (r["code"], r["is_imputed"]) for r in enc.mapping().collect()}
+    assert codes == {"Blue": (0, False), "red": (1, False), "blue ": (2, False), "unknown": ((0 + 1 + 1 + 2) // 4, True)}
     out = {r["k"]: r["color"] for r in enc.transform(df).collect()}
     assert out[4] == 1.0 and out[6] == 1.0 and out[5] == 2.0
     unseen = enc.transform(spark.createDataFrame([(9, "green")], "k int, color string")).first()
@@ -146,4 +146,4 @@ def test_first_seen_codes_and_imputed_code(spark):
 def test_mean_code_imputation_uses_row_weights(spark):
     df = spark.createDataFrame([(i, "x" if i < 9 else "y") for i in range(10)] + [(10, None)], "k int, c string")
     enc = fit_label_encoding(df, ["c"], ["k"], ())
-    assert enc.imputed["c"] == (0 * 9 + 1) // 10
+    assert enc.fills["c"] == (0 * 9 + 1) // 10
