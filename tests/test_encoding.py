@@ -6,7 +6,7 @@ from datetime import datetime, timezone
 
 import pytest
 
-from tablesmith.operators.encode import EncodingTable, fit_label_encoding
+from tablesmith.operators.encode import EncodingTable, detect_categorical, fit_label_encoding
 from tablesmith.plans import contacts
 
 
@@ -54,3 +54,9 @@ def test_reuse_equals_plain_dictionaries(spark, data_root, scratch_dir, folder):
             expected[r["contact_id"]] = tuple(fills[c] if r[c] in (None, "unknown") else codes[c].get(r[c]) for c in columns)
     found = contacts.encoding_reuse_job(spark, f"{data_root}/{folder}", f"{scratch_dir}/out").collect()
     assert {r["contact_id"]: tuple(r[c] for c in columns) for r in found} == expected and len(found) == len(expected)
+
+
+def test_only_decimal_numbers_are_numeric(spark):
+    cells = [("1.5",), ("-3e2",), ("NaN",), ("Infinity",), ("1d",), ("unknown",), (None,), ("",)]
+    found = detect_categorical(spark.createDataFrame(cells, "c string"), ["c"]).first()
+    assert tuple(found) == ("c", 2, 2, 4, True)
