@@ -7,6 +7,8 @@ takes the folder holding the raw tables. Jobs that publish tables write them und
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -295,17 +297,22 @@ def _network_data(spark: SparkSession, data_dir: str):
     return cur, is_test, train_rows, scaler
 
 
+def _training_rows(train_rows: DataFrame, scaler, seed: int) -> DataFrame:
+    """Scaled features and power of the training readings, a seeded fifth of them marked for validation."""
+    held = seeded_validation_split(train_rows.select("reading_id"), "reading_id", 0.2, seed)
+    inputs = F.array(*[scaler.model_input(c) for c in TURBINE_INPUTS]).alias("features")
+    return held.join(train_rows.select("reading_id", inputs, scaler.column_expr("power").alias("target")), "reading_id")
+
+
 def _train_power_network(spark: SparkSession, data_dir: str, epochs: int = 150, seed: int = 42):
     from tablesmith.operators.mlp import train_network
 
     cur, is_test, train_rows, scaler = _network_data(spark, data_dir)
-    held = seeded_validation_split(train_rows.select("reading_id"), "reading_id", 0.2, seed)
-    inputs = F.array(*[scaler.model_input(c) for c in TURBINE_INPUTS]).alias("features")
-    data = held.join(train_rows.select("reading_id", inputs, scaler.column_expr("power").alias("target")), "reading_id")
+    data = _training_rows(train_rows, scaler, seed)
     net = train_network(
         data, "features", "target", [4, 9, 5, 1], ["tanh", "tanh", "linear"],
         lr=0.01, momentum=0.8, epochs=epochs, batch=32, split="split", seed=seed, sync_every=50,
-        rows_per_partition=16_000,
+        rows_per_shard=16_000,
     )
     return cur, is_test, scaler, net
 
@@ -338,6 +345,50 @@ def loss_history(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFram
     return history_frame(spark, _train_power_network(spark, data_dir, seed=seed)[3])
 
 
+#: Units, activation, epochs, learning rate and momentum of each trial; all but the first change one of them.
+FIRST_TRIAL = {"units": "4-9-5-1", "activation": "tanh", "epochs": 150, "learning_rate": 0.01, "momentum": 0.8}
+TRIAL_CHANGES = {
+    "units": ["4-5-1", "4-9-1", "4-13-9-5-1", "4-3-9-5-1"], "epochs": [50, 300], "learning_rate": [0.1, 0.001],
+    "momentum": [0.0, 0.4], "activation": ["sigmoid", "linear", "relu"],
+}
+
+
+def network_configuration_trials(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = 42) -> DataFrame:
+    """Train the power network under fourteen configurations, all at once on the same rows, and compare their errors on
+    the test readings in scaled units. Loss histories and predictions are written per trial."""
+    from tablesmith.operators.mlp import NetworkSettings, history_frame, predict_all, train_networks
+
+    out_dir = out_dir or fresh_dir(spark, "network_trials")
+    trials = [FIRST_TRIAL] + [FIRST_TRIAL | {name: value} for name, values in TRIAL_CHANGES.items() for value in values]
+    cur, is_test, train_rows, scaler = _network_data(spark, data_dir)
+    settings = []
+    for t in trials:
+        units = tuple(map(int, t["units"].split("-")))
+        settings.append(NetworkSettings(units, (t["activation"],) * (len(units) - 1), t["learning_rate"], t["momentum"], t["epochs"]))
+    networks = train_networks(
+        _training_rows(train_rows, scaler, seed), "features", "target", settings, batch=32, split="split", seed=seed, sync_every=50, rows_per_shard=16_000
+    )
+    histories = [history_frame(spark, net).withColumn("trial", F.lit(k)) for k, net in enumerate(networks, start=1)]
+    reduce(DataFrame.unionByName, histories).write.mode("errorifexists").parquet(f"{out_dir}/history")
+
+    test = cur.where(is_test).select(
+        "reading_id", scaler.column_expr("power").alias("actual"), F.array(*[scaler.model_input(c) for c in TURBINE_INPUTS]).alias("features")
+    )
+    predicted = predict_all(networks, test, "features", ["reading_id", "actual"]).withColumn("trial", F.col("network") + 1).drop("network")
+    predicted.write.mode("errorifexists").parquet(f"{out_dir}/predictions")
+    predicted = spark.read.parquet(f"{out_dir}/predictions")
+    miss = F.col("predicted") - F.col("actual")
+    errors = predicted.groupBy("trial").agg(
+        (F.avg(miss * miss) / 2).alias("half_mse"), (100 * F.avg(F.when(F.col("actual") != 0, F.abs(miss / F.col("actual"))))).alias("mape")
+    )
+    listed = spark.createDataFrame(
+        [(k, *t.values()) for k, t in enumerate(trials, start=1)],
+        "trial int, units string, activation string, epochs int, learning_rate double, momentum double",
+    )
+    finite = F.abs(F.col("half_mse")) < float("inf")
+    return listed.join(errors, "trial", "left").select(*listed.columns, *[F.when(finite, F.col(c)).alias(c) for c in ("half_mse", "mape")])
+
+
 # Reference SQL (DuckDB) for the jobs above, over views named after the tables. CURRENT_READINGS
 # is the current table: the newest version per reading with NaN measures as NULL.
 CURRENT_READINGS_SQL = """
