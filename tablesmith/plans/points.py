@@ -7,15 +7,20 @@ broadcast joins of that state.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesmith.operators.cluster import class_means, cluster_agreement as agreement, kmeans, principal_components
+from tablesmith.operators.profile import sqrt_histogram, summary_stats
+from tablesmith.operators.scale import fit_scalers
 from tablesmith.operators.som import fit_batch_som
 from tablesmith.operators.tree import agglomerative, cut_tree as label_by_tree
 from tablesmith.operators.ranks import _small
 from tablesmith.operators.vectors import distance
-from tablesmith.session import fresh_dir
+from tablesmith.operators.versions import clean_nans
+from tablesmith.session import cut_lineage, fresh_dir
 from tablesmith.sources.tables import POINT_COORDS, read_table
 
 
@@ -36,6 +41,24 @@ CENTROID_METRICS = [
 ]
 
 
+def zscore_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Density histogram of each z-scored coordinate beside the normal density fitted to it, at the middle of every bin.
+
+    Unknown coordinates count as the mean; a constant coordinate gives no rows. The summary of each scaled column is
+    written too.
+    """
+    out_dir = out_dir or fresh_dir(spark, "zscore_profile")
+    pts = clean_nans(read_table(spark, data_dir, "cluster_points"), POINT_COORDS)
+    scaler = fit_scalers(pts, {c: "zscore" for c in POINT_COORDS})
+    scaled = cut_lineage(pts.select(*[scaler.model_input(c).alias(c) for c in POINT_COORDS]))
+    summary_stats(scaled, POINT_COORDS).write.mode("errorifexists").parquet(f"{out_dir}/summary")
+    summary = spark.read.parquet(f"{out_dir}/summary").select("column_name", "mean", "stddev")  # one row per coordinate
+    bins = sqrt_histogram(scaled, POINT_COORDS).where("density IS NOT NULL").join(F.broadcast(summary), "column_name")
+    deviation = ((F.col("lower") + F.col("upper")) / 2 - F.col("mean")) / F.col("stddev")
+    normal = F.exp(-deviation * deviation / 2) / (F.col("stddev") * math.sqrt(2 * math.pi))
+    return bins.select("column_name", F.col("bin").cast("int").alias("bin"), "lower", "upper", "density", normal.alias("normal_density"))
+
+
 def class_centroid_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distance from each point to its class mean under every supported metric.
 

@@ -165,6 +165,20 @@ def best_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return cheapest_tours(_checked_tours(spark, data_dir))
 
 
+def solver_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per solver: tours proposed, valid ones, files where it reaches the best known cost, and by how many percent its
+    valid tours exceed that cost on average. Files with a best cost of 0 are left out of the last figure."""
+    checked = cut_lineage(_checked_tours(spark, data_dir).select("tour_id", "file_name", "solver", "reason", "cost"))
+    best = checked.where("reason IS NULL").groupBy("file_name").agg(F.min("cost").alias("best"))
+    rated = checked.join(best, "file_name", "left")
+    valid = F.col("reason").isNull()
+    return rated.groupBy("solver").agg(
+        F.count(F.lit(1)).alias("tours"), F.count_if(valid).alias("valid_tours"),
+        F.count_distinct(F.when(valid & (F.col("cost") == F.col("best")), F.col("file_name"))).alias("files_won"),
+        F.avg(F.when(valid & (F.col("best") != 0), 100 * (F.col("cost") / F.col("best") - 1))).alias("mean_excess_pct"),
+    )
+
+
 def route_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best valid tour cost so far per file after each proposal in time order."""
     return convergence_table(_checked_tours(spark, data_dir))

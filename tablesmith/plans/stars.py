@@ -31,9 +31,10 @@ def _stars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scaled_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stars with the four measurements known, each min-max scaled to [0, 1] over those stars."""
+    """Stars with the four measurements known, each min-max scaled to [0, 1] over those stars; 0 if constant."""
     known = _stars(spark, data_dir).dropna(subset=STAR_FEATURES).select("star_id", "star_type", *STAR_FEATURES)
-    return fit_scalers(known, {c: "minmax" for c in STAR_FEATURES}, 0.0, 1.0).transform(known)
+    scaler = fit_scalers(known, {c: "minmax" for c in STAR_FEATURES}, 0.0, 1.0)
+    return known.withColumns({c: scaler.model_input(c) for c in STAR_FEATURES})
 
 
 def log_scaling(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -205,6 +205,7 @@ def parse_route_files(files: DataFrame) -> RouteTables:
         (n.isNull() | (n < 1), "no_dimension"),
         (has("NODE_COORD_SECTION") & (F.coalesce(F.col("coord_rows"), F.lit(0)) < n), "short_coordinates"),
         (has("DISPLAY_DATA_SECTION") & (F.coalesce(F.col("display_rows"), F.lit(0)) < n), "short_display"),
+        (has("DEMAND_SECTION") & (F.coalesce(F.col("demand_rows"), F.lit(0)) < n), "short_demands"),
         (F.coalesce(F.col("coord_bad"), F.lit(0)) + F.coalesce(F.col("display_bad"), F.lit(0))
          + F.coalesce(F.col("demand_bad"), F.lit(0)) > 0, "bad_node_row"),
         (has("DEPOT_SECTION") & (F.coalesce(F.col("depot_open"), F.lit(True)) | F.coalesce(F.col("depot_badtok"), F.lit(False))), "open_depots"),
