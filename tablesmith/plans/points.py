@@ -124,7 +124,7 @@ def kmeans_clustering_job(spark: SparkSession, data_dir: str, out_dir: str | Non
     agreement(result, "cluster", "class").write.mode("errorifexists").parquet(f"{out_dir}/agreement")
     comps = principal_components(pts, POINT_COORDS)
     comps.project(assigned, 2).select("point_id", "class", "cluster", "pc1", "pc2").write.mode(
-        "overwrite"
+        "errorifexists"
     ).parquet(f"{out_dir}/projection")
     return result
 

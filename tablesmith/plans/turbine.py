@@ -332,7 +332,7 @@ def mlp_regression_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     scaled_out = predict_expr(net, [scaler.model_input(c) for c in TURBINE_INPUTS])
     predicted = scaler.inverse_expr("power", scaled_out)
     cur.where(is_test).select("reading_id", "power", predicted.alias("predicted_power")).write.mode(
-        "overwrite"
+        "errorifexists"
     ).parquet(f"{out_dir}/predictions")
     return spark.read.parquet(f"{out_dir}/predictions")
 
