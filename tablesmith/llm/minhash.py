@@ -6,9 +6,9 @@ the second is applied again and again to circularly shifted values. Bands of coo
 Texts with equal shingle sets count once. In a bucket, every member is checked against one central
 member instead of against all others. In a small bucket the remaining pairs are checked too, but for
 those that links found so far connect, or whose distances from the centre or parity sketches rule a
-link out. A large bucket is dealt anew by narrower keys: members near the centre by what they differ
-in from it, members that are not linked with it by two bands at once. So a group of near copies costs
-work in proportion to its rows, and nothing is capped.
+link out. A large bucket is dealt anew by narrower keys: members that are not linked with the centre meet
+each other by two bands at once, and meet linked members by single shingles in which both differ from
+the centre. So a group of near copies costs work in proportion to its rows, and nothing is capped.
 """
 
 from __future__ import annotations
@@ -29,8 +29,11 @@ from tablesmith.session import cut_lineage
 BANDS, ROWS = 24, 5
 #: Buckets up to this size are compared pair by pair.
 SMALL_BUCKET = 64
-#: MinHashes of the difference from a bucket's centre, and distances of two bands that form one narrower key.
-NEAR_KEYS, BAND_STEPS = 8, (1, 2, 3)
+#: Shingles that stand for a linked member's difference from its centre. A text that is linked with the member but not
+#: with the centre shares at least 0.44 of that difference, so it has none of them less than once in a million.
+EDIT_KEYS = 24
+#: Distances of two bands that form one narrower key.
+BAND_STEPS = (1, 2, 3)
 #: 64-bit words of a set's parity sketch.
 PARITY_WORDS = 16
 
@@ -132,10 +135,11 @@ def _reach(left: Column, right: Column, percent: int) -> Column:
     return F.floor((left + right) * (100 - percent) / F.lit(100 + percent) + 1e-9)
 
 
-def _near_keys() -> Column:
-    """Keys of a member from its ``difference`` to the centre ``a``: two members that are linked with each
-    other though one is not linked with the centre differ from it in the same shingles."""
-    return F.array(*[F.xxhash64("a", F.lit(k), F.array_min(F.transform("difference", lambda x, k=k: F.xxhash64(x, F.lit(k))))) for k in range(NEAR_KEYS)])
+def _edit_keys() -> Column:
+    """Keys of a member from its ``difference`` to the centre ``a``: all of it for a member that is not linked
+    with the centre, an evenly drawn part for one that is."""
+    keys = F.sort_array(F.transform("difference", lambda x: F.xxhash64("a", x)))
+    return F.when(F.col("linked"), F.slice(keys, 1, EDIT_KEYS)).otherwise(keys)
 
 
 def _place(rows: DataFrame, part: DataFrame) -> DataFrame:
@@ -168,7 +172,7 @@ def _bucket_links(rows: DataFrame, links: DataFrame | None, sets: DataFrame, per
     is_near = F.col("gap") <= 2 * _reach(F.size("left"), F.size("right"), percent)
     wide = F.lit(False) if small is None else F.col("n") > small
     compared = _compare(pairs, sets, percent).withColumn("difference", F.when(wide & is_near, difference))
-    keys = F.when(F.col("difference").isNotNull(), _near_keys())
+    keys = F.when(F.col("difference").isNotNull(), _edit_keys())
     compared = cut_lineage(compared.select("a", "b", "n", "linked", "gap", F.size("right").alias("size"), "parity", keys.alias("keys")))
     found = compared.where("linked").select("a", "b")
     links = found if links is None else links.unionByName(found)
@@ -196,7 +200,8 @@ def _find_links(groups: DataFrame, sets_for, percent: int) -> DataFrame:
     rows = _shared(groups.select(F.explode("bands").alias("key"), "id", F.col("id").alias("part")))
     sets = cut_lineage(sets_for(rows.select("id")))
     links, compared = _bucket_links(rows, None, sets, percent, SMALL_BUCKET)
-    near = compared.where("keys is not null").select(F.explode("keys").alias("key"), F.col("b").alias("id"))
+    near = compared.where("keys is not null")
+    near = near.join(near.where("not linked").select("a").distinct(), "a", "left_semi").select(F.explode("keys").alias("key"), F.col("b").alias("id"))
     apart = compared.where(f"n > {SMALL_BUCKET} and not linked").select(F.col("b").alias("id")).distinct().join(groups, "id")
     # whoever shares a small bucket has been compared, so only pairs of bands whose buckets are both large are left
     apart = apart.join(rows.where(F.col("n") > SMALL_BUCKET).groupBy("id").agg(F.collect_set("key").alias("large")), "id")
