@@ -341,6 +341,40 @@ def mlp_classifier_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     return scored
 
 
+def classifier_comparison_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = 42) -> DataFrame:
+    """Least squares, a support vector classifier and a tanh network on the same contacts, one row of test metrics each.
+
+    Numbers and category codes are min-max scaled on the first 80% by time, which train all three models. The models,
+    their ROC points and a table with every test contact's class under each model are written."""
+    out_dir = out_dir or fresh_dir(spark, "classifier_comparison")
+    features = [*CONTACT_NUMERIC, *REUSED_CATEGORIES]
+    current = cut_lineage(current_contacts(spark, data_dir).select("contact_id", "contacted_at", *REUSED_CATEGORIES))
+    codes = fit_label_encoding(current, REUSED_CATEGORIES, ORDER).transform(current.select("contact_id", *REUSED_CATEGORIES))
+    data = cut_lineage(_ordered_labelled(spark, data_dir).join(codes, "contact_id"))
+    scaler = fit_scalers(data.where("split = 'train'"), {c: "minmax" for c in features}, 0.0, 1.0)
+    data = cut_lineage(data.select("contact_id", F.col("label").cast("int").alias("label"), "split", *[scaler.model_input(c).alias(c) for c in features]))
+    train, test = data.where("split = 'train'"), data.where("split = 'test'")
+
+    line = fit_linear(train, features, "label")
+    machine = fit_svc(train, features, "label", c=1.0, kernel="poly", gamma=1.0, degree=2, seed=seed)
+    network = train_network(
+        train.select("contact_id", F.array(*features).alias("features"), "label"), "features", "label", [len(features), 13, 9, 5, 1],
+        ["tanh"] * 4, lr=0.1, momentum=0.5, epochs=10, batch=32, seed=seed,
+    )
+    for name, model in (("least_squares", line), ("svc", machine), ("network", network)):
+        model.save(spark, f"{out_dir}/models/{name}")
+    scaler.save(spark, f"{out_dir}/scaler")
+
+    test = machine.decisions(test, ["contact_id", "label", *features], "svc")
+    scores = {"least_squares": (line.predict_expr(), 0.5), "svc": (F.col("svc"), 0.0), "network": (predict_expr(network, [F.col(c) for c in features]), 0.5)}
+    each = F.array(*[F.struct(F.lit(m).alias("model"), x.alias("score"), threshold(x, t).alias("prediction")) for m, (x, t) in scores.items()])
+    scored = cut_lineage(test.select("contact_id", "label", F.inline(each)))
+    classes = [F.max(F.when(F.col("model") == m, F.col("prediction"))).alias(m) for m in scores]
+    scored.groupBy("contact_id", "label").agg(*classes).write.mode("errorifexists").parquet(f"{out_dir}/predictions")
+    roc_table(scored, "label", "score", ["model"]).write.mode("errorifexists").parquet(f"{out_dir}/roc")
+    return confusion_metrics(scored, "label", "prediction", ["model"]).join(auc(scored, "label", "score", ["model"]).drop("n"), "model")
+
+
 # Reference SQL (DuckDB) for the jobs above, over views named after the tables. CURRENT_CONTACTS
 # is the newest version per contact.
 CURRENT_CONTACTS_SQL = """
