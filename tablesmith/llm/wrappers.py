@@ -3,7 +3,8 @@
 Pages of one host share a template. Their token streams (tags and texts) are aligned one after another
 into a union-free regular expression: what occurs on some pages only becomes an optional group, what
 recurs side by side a repeated group, and texts that differ become slots. The wrapper's main element
-is the innermost fixed element around most of the slots' text.
+is the innermost fixed element around most of the slots' text. Texts that are the same on all pages belong
+to the template, not to the article.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from tablesmith.session import cut_lineage
 
 #: Pages from which a host's wrapper is inferred: the one with the lowest hash in each of so many buckets.
 PAGES_PER_HOST = 12
+#: Fewer different pages don't show which texts belong to the template.
+LEAST_PAGES = 4
 LONGEST_REPEAT = 24
 MAIN_SHARE = 0.6
 
@@ -34,6 +37,7 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements of running text, which never hold a whole article.
 PROSE = frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre figure figcaption".split())
+HEADLINES = frozenset("h1 h2 h3 h4 h5 h6".split())
 ASIDE = frozenset("nav aside footer form button dialog menu head title".split())
 ASIDE_CLASS = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|disqus|footer|menu|nav\w*|newsletter|notice|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
 
@@ -54,18 +58,32 @@ def tokens(html: str) -> Iterator[tuple[str, str, str]]:
         yield "text", "#", unescape(html[at:])
 
 
-def structure(html: str) -> list[Item]:
-    """The page as wrapper items: ``tag.class``, ``/tag`` and ``#`` for text, without white space between tags."""
-    out = []
-    for kind, name, value in tokens(html):
-        if kind == "text":
-            if value.strip() and (not out or out[-1] != "#"):
-                out.append("#")
-        elif name not in INLINE or name == "a":
-            out.append("/" + name if kind == "close" else f"{name}.{value}" if value else name)
+def structure(html: str, template: frozenset[str] = frozenset()) -> list[Item]:
+    """The page as wrapper items: ``tag.class``, ``/tag``, and for each block of text ``#``, a slot, or the text
+    itself behind ``#`` if it belongs to the template."""
+    out, words = [], []
+    for kind, name, value in (*tokens(html), ("end", "", "")):
+        if kind == "text" or name == "br":
+            words.append(value or " ")
+        elif name not in INLINE:
+            text, words = " ".join("".join(words).split()), []
+            if text:
+                out.append("#" + text if text in template else "#")
+            if name:
+                out.append("/" + name if kind == "close" else f"{name}.{value}" if value else name)
     return fold(out)
 
 
+def template_texts(pages: list[str]) -> frozenset[str]:
+    """Blocks of text that all pages have. If they make up half of a page, the host repeats an article, and none counts."""
+    if len(pages) < LEAST_PAGES:
+        return frozenset()
+    blocks = [main_text(page, "body").split("\n\n") for page in pages]
+    shared = frozenset(blocks[0]).intersection(*blocks[1:]) - {""}
+    repeated = any(2 * sum(len(x) for x in page if x in shared) >= sum(map(len, page)) for page in blocks)
+    return frozenset() if repeated else shared
+
+
 def fold(items: list[Item]) -> list[Item]:
     """Groups of items that recur side by side become one repeated group, short groups first."""
     for length in range(1, LONGEST_REPEAT + 1):
@@ -103,7 +121,7 @@ def align(wrapper: list[Item], page: list[Item]) -> list[Item]:
 
 def main_element(wrapper: list[Item], pages: list[str]) -> str | None:
     """The innermost element that every page has once and that holds most of the text outside links and asides."""
-    fixed = [x for x in wrapper if isinstance(x, str) and x != "#" and x[0] != "/"]
+    fixed = [x for x in wrapper if isinstance(x, str) and x[0] not in "#/"]
     fixed = [x for x in fixed if fixed.count(x) == 1 and x.split(".")[0] not in VOID | ASIDE | PROSE]
     share = dict.fromkeys(fixed, 0.0)
     for page in pages:
@@ -151,8 +169,22 @@ def _is_aside(element: str) -> bool:
     return name in ASIDE or bool(classes and name not in ("html", "body", "article", "main") and ASIDE_CLASS.search(classes))
 
 
-def main_text(html: str, main: str | None) -> str:
-    """The text inside the element ``main``, a block for each block element, without asides.
+def _is_article(path: list[str], root: str | None) -> bool:
+    """Whether text at ``path`` is inside ``root`` and no aside. Of a header only the headline counts."""
+    if root is None:
+        inner = path
+    elif root in path:
+        inner = path[path.index(root) + 1 :]
+    else:
+        return False
+    names = [x.split(".")[0] for x in inner]
+    if "header" in names and (root in (None, "body") and "article" not in names or not HEADLINES.intersection(names)):
+        return False
+    return not any(map(_is_aside, inner))
+
+
+def main_text(html: str, main: str | None, template: frozenset[str] = frozenset()) -> str:
+    """The text inside the element ``main``, a block for each block element, without asides and ``template`` texts.
 
     A page without that element is read from its ``article``, ``main`` or ``body``, or else as a whole.
     """
@@ -162,7 +194,7 @@ def main_text(html: str, main: str | None) -> str:
     blocks, words, path = [], [], []
     for kind, name, value in tokens(html):
         if kind == "text":
-            if (root is None or root in path) and not any(_is_aside(x) or x == "header" and root not in ("article", main) for x in path[path.index(root) + 1 if root else 0 :]):
+            if _is_article(path, root):
                 words.append(value)
             continue
         if name == "br":
@@ -175,19 +207,22 @@ def main_text(html: str, main: str | None) -> str:
         elif kind == "close":
             _leave(path, name)
     blocks.append("".join(words))
-    return "\n\n".join(x for x in (" ".join(block.split()) for block in blocks) if x)
+    return "\n\n".join(x for x in (" ".join(block.split()) for block in blocks) if x and x not in template)
 
 
 def _infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        mains, shapes = [], []
+        mains, templates, shapes = [], [], []
         for pages in batch.column("pages").to_pylist():
-            wrapper = structure(pages[0])
+            template = template_texts(pages)
+            wrapper = structure(pages[0], template)
             for page in pages[1:]:
-                wrapper = align(wrapper, structure(page))
+                wrapper = align(wrapper, structure(page, template))
             mains.append(main_element(wrapper, pages))
+            templates.append(sorted(template))
             shapes.append(expression(wrapper))
-        yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(mains, pa.string()), pa.array(shapes, pa.string())], ["host", "main", "wrapper"])
+        columns = [batch.column("host"), pa.array(mains, pa.string()), pa.array(templates, pa.list_(pa.string())), pa.array(shapes, pa.string())]
+        yield pa.RecordBatch.from_arrays(columns, ["host", "main", "template", "wrapper"])
 
 
 def expression(items: list[Item] | tuple) -> str:
@@ -200,18 +235,18 @@ def host_of(url: str = "url"):
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """``(host, main, wrapper)`` per host of ``pages(url, html)``; pages without a host share one wrapper."""
+    """``(host, main, template, wrapper)`` per host of ``pages(url, html)``; pages without a host share one wrapper."""
     drawn = pages.where("html is not null").select(host_of().alias("host"), "html", F.xxhash64("url", "html").alias("draw"))
     drawn = drawn.groupBy("host", F.pmod("draw", F.lit(PAGES_PER_HOST)).alias("bucket")).agg(F.min_by("html", "draw").alias("html"))
-    drawn = drawn.groupBy("host").agg(F.sort_array(F.collect_list("html")).alias("pages"))
-    return drawn.mapInArrow(_infer, "host string, main string, wrapper string")
+    drawn = drawn.groupBy("host").agg(F.sort_array(F.collect_set("html")).alias("pages"))
+    return drawn.mapInArrow(_infer, "host string, main string, template array<string>, wrapper string")
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = [main_text(html.as_py() or "", main.as_py()) for html, main in zip(batch.column("html"), batch.column("main"), strict=True)]
-        names = [n for n in batch.schema.names if n not in ("html", "main")]
-        yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), pa.array(texts, pa.string())], [*names, "text"])
+        *kept, html, main, template = batch.columns
+        texts = [main_text(h.as_py() or "", m.as_py(), frozenset(t.as_py() or ())) for h, m, t in zip(html, main, template, strict=True)]
+        yield pa.RecordBatch.from_arrays([*kept, pa.array(texts, pa.string())], [*batch.schema.names[:-3], "text"])
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -219,8 +254,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     NULL and empty pages have an empty text. An existing column text is replaced.
     """
-    wrappers = cut_lineage(infer_wrappers(pages)).select(F.col("host").alias("_host"), "main")
-    kept = [c for c in pages.columns if c not in ("html", "text", "main")]
-    rows = pages.select(*kept, "html", host_of().alias("_host")).join(wrappers, "_host", "left").select(*kept, "html", "main")
+    wrappers = cut_lineage(infer_wrappers(pages)).select(F.col("host").alias("_host"), F.col("main").alias("_main"), F.col("template").alias("_template"))
+    kept = [c for c in pages.columns if c not in ("html", "text")]
+    rows = pages.select(*kept, "html", host_of().alias("_host")).join(wrappers, "_host", "left").select(*kept, "html", "_main", "_template")
     schema = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in rows.schema if f.name in kept)
     return rows.mapInArrow(_extract, schema + "text string")
