@@ -18,30 +18,36 @@ from tablesmith.llm.bitmap import hash_bitmap, in_bitmap
 from tablesmith.llm.texts import mix64, slices, word_hashes
 from tablesmith.session import cut_lineage
 
-#: Positions of a window that count (1) and that are ignored (0).
-MASKS = ("11011011", "11101101", "10110111", "11100111")
+#: Positions of a window that count (1) and that are ignored (0). However the replaced words of an accepted overlap of 13
+#: to 20 words lie, one of these masks fits between them.
+MASKS = ("1101111", "1110111", "1100010111", "11011000011")
+#: Benchmark texts of so many words are too short for a mask and are looked for as they are. Still shorter ones
+#: occur in too many texts by chance, so they only match a text that has no other words.
+SHORT_TEXTS = ("11111", "111111")
 #: An overlap has so many words, or all of a shorter benchmark text, of which this share is the same.
 LEAST_WORDS, LEAST_SAME = 13, 0.8
 
 
-def seed_hashes(counts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def seed_hashes(counts: np.ndarray, words: np.ndarray, benchmark: bool) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all masked windows and the position in ``words`` at which each begins.
 
-    A text shorter than a mask has one seed: the hash of all its words.
+    Windows of the length of a short text are taken from every document, but only from a ``benchmark`` text
+    that has this length. A text of fewer words than any window has one seed: the hash of all its words.
     """
-    span = len(MASKS[0])
     ends = np.cumsum(counts)
+    length = np.repeat(counts, counts)
     left = np.repeat(ends, counts) - np.arange(len(words))  # words from here to the end of the text
-    at = np.flatnonzero(left >= span)
     hashes, places = [], []
-    for number, mask in enumerate(MASKS):
+    for number, mask in enumerate((*MASKS, *SHORT_TEXTS)):
+        fits = left >= len(mask)
+        at = np.flatnonzero(fits & (length == len(mask)) if benchmark and mask in SHORT_TEXTS else fits)
         value = np.full(len(at), number + 1, np.uint64)
         for k in np.flatnonzero(np.frombuffer(mask.encode(), np.uint8) == ord("1")):
             value = value * np.uint64(0x9E3779B97F4A7C15) + words[at + k]
             value ^= value >> np.uint64(31)
         hashes.append(mix64(value))
         places.append(at)
-    short = np.flatnonzero((counts > 0) & (counts < span))
+    short = np.flatnonzero((counts > 0) & (counts < len(SHORT_TEXTS[0])))
     hashes.append(np.array([mix64(np.bitwise_xor.reduce(mix64(words[ends[k] - counts[k] : ends[k]] + np.arange(counts[k], dtype=np.uint64)), keepdims=True))[0] for k in short], np.uint64))
     places.append((ends - counts)[short])
     return np.concatenate(hashes), np.concatenate(places).astype(np.int64)
@@ -67,7 +73,7 @@ def _texts_with_seeds(bitmap=None):
         for batch in batches:
             for piece in slices(batch, "text"):
                 counts, words = word_hashes(piece.column("text"))
-                hashes, places = seed_hashes(counts, words)
+                hashes, places = seed_hashes(counts, words, benchmark=bitmap is None)
                 if bitmap is not None:
                     found = in_bitmap(bitmap.value, hashes)
                     hashes, places = hashes[found], places[found]
