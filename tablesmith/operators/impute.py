@@ -23,6 +23,18 @@ def _missing(col: str, dtype: str, tokens: Sequence[str]) -> Column:
     return c.isNull()
 
 
+#: Spark numbers the columns of a grouping by the bits of one long.
+GROUPED_TOGETHER = 60
+
+
+def _modes(known: DataFrame, cols: Sequence[str]) -> dict[str, object]:
+    """The most frequent value of each column, ties smallest, from one pass over the rows."""
+    counts = known.groupingSets([[F.col(c)] for c in cols], *cols).agg(F.grouping_id().alias("_column"), F.count(F.lit(1)).alias("_k"))
+    counts = counts.where(F.array_contains(F.array(*[F.col(c).isNotNull() for c in cols]), True))
+    best = counts.groupBy("_column").agg(F.min(F.struct((-F.col("_k")).alias("_k"), *cols)).alias("best"))
+    return {c: row["best"][c] for row in best.collect() for c in cols if row["best"][c] is not None}
+
+
 def fitted_values(
     df: DataFrame, cols: Sequence[str], method: str = "mean", missing: Sequence[str] = (), truncate: bool = False
 ) -> dict[str, object]:
@@ -42,15 +54,10 @@ def fitted_values(
             out = {c: (None if v is None else float(math.floor(v))) for c, v in out.items()}
         return out
     if method == "mode":
-        out = {}
-        for c in cols:
-            counts = (
-                df.where(~_missing(c, types[c], missing))
-                .groupBy(c)
-                .agg(F.count(F.lit(1)).alias("_k"))
-            )
-            best = counts.orderBy(F.col("_k").desc(), F.col(c).asc()).first()
-            out[c] = None if best is None else best[c]
+        known = df.select(*[F.when(~_missing(c, types[c], missing), F.col(c)).alias(c) for c in cols])
+        out = dict.fromkeys(cols)
+        for start in range(0, len(cols), GROUPED_TOGETHER):
+            out |= _modes(known, cols[start : start + GROUPED_TOGETHER])
         return out
     raise ValueError(f"unknown imputation method {method!r}")
 
