@@ -11,6 +11,7 @@ import base64
 import hashlib
 import uuid
 from collections.abc import Iterator
+from datetime import UTC, datetime
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -58,7 +59,8 @@ def _record(fields: dict[str, object], block: bytes) -> bytes:
 def page_records(page_id: int | None, url: str | None, payload: bytes, response: int | None, segment: int = SEGMENT_BYTES) -> Iterator[bytes]:
     """The records of one page without the empty lines after each; ``response`` names the page it repeats, if any."""
     origin = f"<urn:uuid:{uuid.uuid4()}>"
-    fields = {"WARC-Type": "response", "WARC-Record-ID": origin, "WARC-Target-URI": " ".join((url or "").split()) or None, "WARC-Page-ID": page_id, "WARC-Payload-Digest": "sha1:" + payload_digest(payload)}
+    date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+    fields = {"WARC-Type": "response", "WARC-Record-ID": origin, "WARC-Date": date, "WARC-Target-URI": " ".join((url or "").split()) or None, "WARC-Page-ID": page_id, "WARC-Payload-Digest": "sha1:" + payload_digest(payload)}
     if response is not None:
         fields |= {"WARC-Type": "revisit", "WARC-Refers-To-Page-ID": response, "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"}
         yield _record(fields, b"HTTP/1.1 200 OK\r\nContent-Length: %d" % len(payload) + END)
@@ -70,7 +72,7 @@ def page_records(page_id: int | None, url: str | None, payload: bytes, response:
     yield _record(fields | {"WARC-Segment-Number": 1}, block[:segment])
     for number, start in enumerate(range(segment, len(block), segment), 2):
         last = {"WARC-Segment-Total-Length": len(block)} if start + segment >= len(block) else {}
-        own = {"WARC-Type": "continuation", "WARC-Record-ID": f"<urn:uuid:{uuid.uuid4()}>", "WARC-Segment-Origin-ID": origin, "WARC-Segment-Number": number}
+        own = {"WARC-Type": "continuation", "WARC-Date": date, "WARC-Record-ID": f"<urn:uuid:{uuid.uuid4()}>", "WARC-Segment-Origin-ID": origin, "WARC-Segment-Number": number}
         yield _record(own | last, block[start : start + segment])
 
 
