@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tablesmith.operators.mlp import NetworkSettings, predict_all, train_networks
+from tablesmith.operators.mlp import NetworkSettings, _Training, predict_all, train_networks
 from tablesmith.plans import turbine
 
 
@@ -39,3 +39,15 @@ def test_fourteen_trials_differ_from_the_first_in_one_setting(spark, sf_small, s
     data = turbine._network_data(spark, sf_small)
     mean = data[2].select(F.avg(data[3].column_expr("power"))).first()[0]
     assert trials[0]["half_mse"] < ((rows.actual - mean) ** 2).mean() / 2
+
+
+def test_shards_trained_side_by_side_equal_shards_trained_apart():
+    rng = np.random.default_rng(3)
+    shards = []
+    for size in (50, 203, 120, 1):
+        x = rng.random((size, 4))
+        shards.append((x, x.sum(1), rng.random(size) < 0.8 if size > 1 else np.zeros(1, bool)))
+    settings = NetworkSettings((4, 5, 3, 1), ("relu", "tanh", "linear"), 0.05, 0.8, 9)
+    apart = [_Training(settings, 1, 0.5).run(9, [s], 16, "mape", [np.random.default_rng(k)]) for k, s in enumerate(shards)]
+    together = _Training(settings, 1, 0.5).run(9, shards, 16, "mape", [np.random.default_rng(k) for k in range(4)])
+    np.testing.assert_allclose(together, sum(apart), rtol=1e-9)
