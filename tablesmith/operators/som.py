@@ -118,6 +118,20 @@ def seeded_codebook(df: DataFrame, features: Sequence[str], id_col: str, units:
     return [[float(rows[u % len(rows)][c]) for c in features] for u in range(units)]
 
 
+def _winners(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The nearest unit of each row, found for as many rows at a time as fit the processor's cache."""
+    win = np.empty(len(x), np.int64)
+    for start in range(0, len(x), 500):
+        part = x[start : start + 500]
+        d2 = np.zeros((len(part), len(weights)))
+        for values, own in zip(part.T, weights.T, strict=True):
+            gap = values[:, None] - own
+            gap *= gap
+            d2 += gap
+        win[start : start + 500] = d2.argmin(axis=1)
+    return win
+
+
 def _local_epochs(x: np.ndarray, weights: np.ndarray, grid_d2: np.ndarray, sigmas: list[float], tol: float):
     """Run batch SOM epochs over the rows ``x``; returns weights, per-unit neighbourhood mass of
     the last epoch and the last movement."""
@@ -125,11 +139,9 @@ def _local_epochs(x: np.ndarray, weights: np.ndarray, grid_d2: np.ndarray, sigma
     mass = np.zeros(units)
     move = 0.0
     for sigma in sigmas:
-        d2 = ((x[:, None, :] - weights[None, :, :]) ** 2).sum(axis=2)
-        win = np.argmin(d2, axis=1)
+        win = _winners(x, weights)
         counts = np.bincount(win, minlength=units).astype(float)
-        sums = np.zeros_like(weights)
-        np.add.at(sums, win, x)
+        sums = np.stack([np.bincount(win, values, units) for values in x.T], axis=1)
         h = np.exp(-grid_d2 / (2.0 * sigma * sigma)) if sigma > 0 else np.eye(units)
         mass = h @ counts
         num = h @ sums
@@ -168,12 +180,11 @@ def fit_batch_som(
     features = list(features)
     units = width * height
     radius = float(radius if radius is not None else max(width, height) // 2)
-    spark = df.sparkSession
     clean = df.select(id_col, *[F.col(c).cast("double").alias(c) for c in features]).dropna()
     n = clean.count()
     if n == 0:
         raise ValueError("no complete rows to train the map on")
-    parts = max(1, min(spark.sparkContext.defaultParallelism * 4, -(-n // rows_per_partition)))
+    parts = -(-n // rows_per_partition)
     data = cut_lineage(clean.repartition(parts, id_col))
     weights = np.asarray(initial if initial is not None else seeded_codebook(data, features, id_col, units, seed), dtype=float)
     grid = np.array([(u % width, u // width) for u in range(units)], dtype=float)

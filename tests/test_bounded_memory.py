@@ -1,4 +1,4 @@
-"""Clustering inside one task: the plain result, without all distances in memory at once."""
+"""Clustering and map training inside one task: the plain result, without all distances in memory at once."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import tracemalloc
 import numpy as np
 
 from tablesmith.operators.cluster import _nearest_np
+from tablesmith.operators.som import _local_epochs
 
 
 def peak_megabytes(work) -> tuple[float, object]:
@@ -23,3 +24,13 @@ def test_nearest_centres_of_many_rows():
     peak, found = peak_megabytes(lambda: _nearest_np(x, centres, "sq_euclidean", None))
     assert peak < 40
     np.testing.assert_array_equal(found[::50], ((x[::50, None] - centres) ** 2).sum(2).argmin(1))
+
+
+def test_an_epoch_of_a_map_over_many_rows():
+    x = np.random.default_rng(3).random((20_500, 4))
+    units = x[:100].copy()
+    peak, (weights, mass, _) = peak_megabytes(lambda: _local_epochs(x, units, np.ones((100, 100)) - np.eye(100), [0.01], 0.0))
+    assert peak < 20
+    won = ((x[:, None] - units) ** 2).sum(2).argmin(1)
+    np.testing.assert_array_equal(mass, np.bincount(won, minlength=100))
+    np.testing.assert_allclose(weights, [x[won == unit].mean(0) for unit in range(100)])
