@@ -16,6 +16,7 @@ from tablesmith.operators.metrics import auc, confusion_metrics
 from tablesmith.operators.mlp import _sgd_epoch, np_forward
 from tablesmith.operators.som import SomModel
 from tablesmith.operators.splits import contiguous_folds, kfold, random_split
+from tablesmith.operators import svm
 from tablesmith.operators.svm import fit_svc, fit_svcs, SvcSettings
 from tablesmith.operators.tree import merge_leaves
 from tablesmith.operators.vectors import distance
@@ -124,6 +125,26 @@ def test_rbf_classifier_separates_rings(spark):
     assert acc > 0.95 and lin_acc < 0.8
 
 
+def test_kernel_svc_takes_few_passes_over_all_rows(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(3000, 3))
+    y = (x[:, 0] * x[:, 1] + rng.normal(scale=0.5, size=3000) > 0.4).astype(int)
+    df = spark.createDataFrame([(*map(float, row), int(k)) for row, k in zip(x, y)], "u double, v double, w double, label int")
+    passes, whole = [], svm._pass
+    monkeypatch.setattr(svm, "_pass", lambda *given: passes.append(1) or whole(*given))
+    settings = [SvcSettings(c=c, kernel="poly", gamma=g, degree=d) for c in (0.1, 10.0) for g, d in ((0.5, 2), (2.0, 3))]
+    models = fit_svcs(df, ["u", "v", "w"], "label", settings, landmarks=40)
+    assert len(passes) <= 8
+    for setting, model in zip(settings, models):  # no small move of the parameters lowers the objective by much
+        phi, w, b = model.feature_map.apply(x), np.array(model.weights), model.bias
+
+        def objective(w, b):
+            return 0.5 * w @ w + setting.c * np.maximum(0, 1 - np.where(y == 1, 1, -1) * (phi @ w + b)).sum()
+
+        best, size = objective(w, b), np.abs(w).mean()
+        assert all(objective(w + rng.normal(scale=0.02 * size, size=len(w)), b) > 0.998 * best for _ in range(100))
+
+
 @pytest.mark.parametrize("metric", ["sq_euclidean", "euclidean", "manhattan", "chebyshev", "minkowski",
                                     "canberra", "braycurtis", "cosine"])
 def test_distances_match_numpy(spark, metric):
