@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import tracemalloc
 
+from types import SimpleNamespace
+
 import numpy as np
+import pandas as pd
 
-from tablesmith.operators.cluster import _nearest_np
+from tablesmith.operators.cluster import Centroids, _nearest_np
 from tablesmith.operators.som import _local_epochs
 
 
@@ -26,6 +29,19 @@ def test_nearest_centres_of_many_rows():
     np.testing.assert_array_equal(found[::50], ((x[::50, None] - centres) ** 2).sum(2).argmin(1))
 
 
+def test_labels_of_a_large_batch():
+    x, centres = np.random.default_rng(1).random((20_500, 4)), np.random.default_rng(2).random((200, 4))
+    batch = pd.DataFrame(x, columns=list("abcd"))
+    # stands in for a table of one batch, so that the labelling runs in this process
+    table = SimpleNamespace(schema=SimpleNamespace(simpleString=lambda: "struct<a:double>"), mapInPandas=lambda run, _: next(run([batch])))
+    model = Centroids(list("abcd"), dict(enumerate(centres.tolist())))
+    peak, found = peak_megabytes(lambda: model._assign_batches(table, "cluster", "distance"))
+    assert peak < 40
+    squares = ((x[::50, None] - centres) ** 2).sum(2)
+    np.testing.assert_array_equal(found["cluster"][::50], squares.argmin(1))
+    np.testing.assert_allclose(found["distance"][::50], squares.min(1))
+
+
 def test_an_epoch_of_a_map_over_many_rows():
     x = np.random.default_rng(3).random((20_500, 4))
     units = x[:100].copy()
