@@ -119,16 +119,25 @@ def seeded_codebook(df: DataFrame, features: Sequence[str], id_col: str, units:
 
 
 def _winners(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The nearest unit of each row, found for as many rows at a time as fit the processor's cache."""
+    """The nearest unit of each row, found for as many rows at a time as fit the processor's cache.
+
+    Products rank the units; where rounding could decide between two of them, their distances do.
+    """
+    middle = weights.mean(axis=0)
+    own = weights - middle
+    lengths = (own * own).sum(axis=1)
+    ranking = np.vstack([-2.0 * own.T, lengths])
     win = np.empty(len(x), np.int64)
     for start in range(0, len(x), 500):
         part = x[start : start + 500]
-        d2 = np.zeros((len(part), len(weights)))
-        for values, own in zip(part.T, weights.T, strict=True):
-            gap = values[:, None] - own
-            gap *= gap
-            d2 += gap
-        win[start : start + 500] = d2.argmin(axis=1)
+        moved = np.c_[part - middle, np.ones(len(part))]
+        score = moved @ ranking  # the squared distance less the row's own length
+        best = score.argmin(axis=1)
+        slack = 1e-12 * (np.einsum("ij,ij->i", moved, moved) + lengths.max())
+        close = np.count_nonzero(score <= (score[np.arange(len(part)), best] + slack)[:, None], axis=1) != 1
+        if close.any():
+            best[close] = ((part[close, None, :] - weights) ** 2).sum(axis=2).argmin(axis=1)
+        win[start : start + 500] = best
     return win
 
 

@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 
 from tablesmith.operators.cluster import Centroids, _nearest_np
-from tablesmith.operators.som import _local_epochs
+from tablesmith.operators.som import _local_epochs, _winners
 
 
 def peak_megabytes(work) -> tuple[float, object]:
@@ -50,3 +50,9 @@ def test_an_epoch_of_a_map_over_many_rows():
     won = ((x[:, None] - units) ** 2).sum(2).argmin(1)
     np.testing.assert_array_equal(mass, np.bincount(won, minlength=100))
     np.testing.assert_allclose(weights, [x[won == unit].mean(0) for unit in range(100)])
+
+
+def test_winning_units_are_exact_at_ties_and_far_from_zero():
+    x = np.random.default_rng(4).integers(0, 4, (3_000, 3)) + 1e6
+    units = np.r_[x[:60], x[:20]] + 0.5
+    np.testing.assert_array_equal(_winners(x, units), ((x[:, None] - units) ** 2).sum(2).argmin(1))
