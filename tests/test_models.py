@@ -6,6 +6,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -145,6 +146,24 @@ def test_kernel_svc_takes_few_passes_over_all_rows(spark, monkeypatch):
         assert all(objective(w + rng.normal(scale=0.02 * size, size=len(w)), b) > 0.998 * best for _ in range(100))
 
 
+def test_large_tables_take_few_passes_over_all_rows(spark, monkeypatch):
+    rng = np.random.default_rng(9)
+    x = rng.normal(size=(60_000, 2))
+    y = np.where(x[:, 0] + rng.normal(scale=0.5, size=len(x)) > 0.4, 1, 0)
+    df = spark.createDataFrame(pd.DataFrame({"u": x[:, 0], "v": x[:, 1], "label": y}))
+    settings = [SvcSettings(c=1.0), SvcSettings(nu=0.5, class_weight="balanced")]
+    monkeypatch.setattr(svm, "FIRST_ROWS", 300)
+    direct = fit_svcs(df, ["u", "v"], "label", settings)
+    passes, whole = [], svm._pass
+    monkeypatch.setattr(svm, "_pass", lambda data, *given: passes.append(data.count()) or whole(data, *given))
+    monkeypatch.setattr(svm, "NEXT_ROWS", 20_000)
+    staged = fit_svcs(df, ["u", "v"], "label", settings)
+    assert 1 <= passes.count(len(x)) <= 4 < len(passes)
+    losses = [m.objective(df, "label", 1.0) for m in (direct[0], staged[0])]
+    assert losses[1] == pytest.approx(losses[0], rel=1e-3)
+    assert staged[1].weights == pytest.approx(direct[1].weights, abs=0.05 * np.abs(direct[1].weights).max())
+
+
 @pytest.mark.parametrize("metric", ["sq_euclidean", "euclidean", "manhattan", "chebyshev", "minkowski",
                                     "canberra", "braycurtis", "cosine"])
 def test_distances_match_numpy(spark, metric):

@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 
 from tablesmith.plans import contacts, market, turbine
+from tablesmith.sources.tables import labelled_contacts
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
@@ -32,3 +33,11 @@ def test_scan_reads_only_used_columns(spark, sf_small):
         assert unused not in scan, scan
     for used in ("branch_id", "duration", "poutcome"):
         assert used in scan, scan
+
+
+def test_picking_labelled_contacts_does_not_sort_the_table(spark, scratch_dir):
+    rows = [(1, 10, 30, "no"), (1, 20, 31, " Yes"), (2, 10, None, "yes"), (3, 10, 40, "unknown"), (4, 10, 50, "no")]
+    spark.createDataFrame(rows, "contact_id long, loaded_at long, age int, y string").write.parquet(f"{scratch_dir}/bank_contacts.parquet")
+    picked = labelled_contacts(spark, scratch_dir).select("contact_id", "age", "label")
+    assert "Sort" not in _plan(picked)
+    assert sorted(map(tuple, picked.collect())) == [(1, 31, 1), (4, 50, 0)]

@@ -13,6 +13,7 @@ from tablesmith.operators.impute import impute
 from tablesmith.operators.outliers import iqr_bounds, winsorize, zscore_filter
 from tablesmith.operators.ranks import running_totals, values_at_ranks, with_position
 from tablesmith.operators.scale import fit_scalers
+from tablesmith.operators.splits import ordered_split
 from tablesmith.operators.stats import quantile_table
 from tablesmith.operators.versions import latest_versions
 
@@ -79,6 +80,14 @@ def test_running_totals_and_positions(spark):
     assert {r["k"]: r["position"] for r in pos}[299] == 0
 
 
+@pytest.mark.parametrize("n,train", [(0, 0.8), (1, 0.8), (300, 0.0), (300, 0.41), (300, 0.8), (300, 1.0)])
+def test_ordered_split_is_exact(spark, n, train):
+    rows = [(i // 7 if i else None, i) for i in range(n)]
+    split = ordered_split(spark.createDataFrame(rows, "day int, id int").repartition(5), ["day", "id"], train)
+    assert {r["id"] for r in split.where("split = 'train'").collect()} == set(range(math.floor(train * n)))
+    assert split.count() == n
+
+
 def test_latest_versions_keeps_newest_and_collapses_repeats(spark):
     rows = [(1, 10, 1.0), (1, 20, 2.0), (1, 20, 2.0), (2, 5, 7.0), (1, 15, 9.0), (3, 1, None)]
     df = spark.createDataFrame(rows, "id long, loaded long, v double")
