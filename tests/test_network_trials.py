@@ -51,3 +51,9 @@ def test_shards_trained_side_by_side_equal_shards_trained_apart():
     apart = [_Training(settings, 1, 0.5).run(9, [s], 16, "mape", [np.random.default_rng(k)]) for k, s in enumerate(shards)]
     together = _Training(settings, 1, 0.5).run(9, shards, 16, "mape", [np.random.default_rng(k) for k in range(4)])
     np.testing.assert_allclose(together, sum(apart), rtol=1e-9)
+
+
+def test_training_rows_are_prepared_once(spark, sf_small):
+    _, _, train_rows, scaler = turbine._network_data(spark, sf_small)
+    plan = turbine._training_rows(train_rows, scaler, 42)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "Aggregate" not in plan
