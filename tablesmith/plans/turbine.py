@@ -290,7 +290,7 @@ def delimited_export(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def _network_data(spark: SparkSession, data_dir: str):
     """Complete current readings; test = measured from 2025-07-01; scaler fitted on the rest."""
-    cur = current_readings(spark, data_dir).dropna(subset=M)
+    cur = cut_lineage(current_readings(spark, data_dir).select("reading_id", "measured_at", *M).dropna(subset=M))
     is_test = F.col("measured_at") >= utc_instant(2025, 7, 1)
     train_rows = cur.where(~is_test)
     scaler = fit_scalers(train_rows, {c: "minmax" for c in M}, 0.1, 1.0)

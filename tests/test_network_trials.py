@@ -57,3 +57,8 @@ def test_training_rows_are_prepared_once(spark, sf_small):
     _, _, train_rows, scaler = turbine._network_data(spark, sf_small)
     plan = turbine._training_rows(train_rows, scaler, 42)._jdf.queryExecution().optimizedPlan().toString()
     assert "Join" not in plan and "Aggregate" not in plan
+
+
+def test_current_readings_are_picked_once_for_training_and_scoring(spark, sf_small):
+    current = turbine._network_data(spark, sf_small)[0]
+    assert "Aggregate" not in current._jdf.queryExecution().optimizedPlan().toString()
