@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablesmith.functions.route_weights import COORDINATE_TYPES, edge_weight, np_weight_matrix
-from tablesmith.operators.routes import genetic_tour, matrix_index, validate_tours
+from tablesmith.operators.routes import all_pair_edges, genetic_tour, matrix_index, validate_tours
 from tablesmith.plans import routes, streams, turbine
 from tablesmith.sources.delimited import ingest_upload_lines
 from tablesmith.sources.routes import parse_route_files
@@ -79,6 +79,17 @@ def test_parse_validate_and_cost_tours(spark):
                    5: ("no_file", None), 6: ("empty", None), 7: (None, 21.0)}
 
 
+def test_pairs_of_few_nodes_are_made_in_many_tasks(spark):
+    nodes = "\n".join(f"{i} {i % 17} {i % 23}" for i in range(1, 301))
+    body = f"NAME: even\nTYPE: TSP\nDIMENSION: 300\nEDGE_WEIGHT_TYPE: MAN_2D\nNODE_COORD_SECTION\n{nodes}\nEOF"
+    edges = all_pair_edges(parse_route_files(spark.createDataFrame([("even.tsp", body)], "file_name string, body string")))
+    found = edges.select("src", "dst", "weight", F.spark_partition_id().alias("task")).toPandas()
+    assert found["task"].nunique() > 1
+    assert len(found) == len(found[["src", "dst"]].drop_duplicates()) == 300 * 300
+    expected = (found["src"] % 17 - found["dst"] % 17).abs() + (found["src"] % 23 - found["dst"] % 23).abs()
+    assert (found["weight"] == expected).all()
+
+
 def _brute_parse(body: str):
     head, secs, cur = {}, {}, None
     for raw in body.split("\n"):
