@@ -45,6 +45,8 @@ def column_moments(df: DataFrame, cols: Sequence[str]) -> dict[str, dict]:
     out = {}
     for c in cols:
         out[c] = {k: row[f"{c}__{k}"] for k in ("n", "min", "max", "mean", "sd_pop", "sd_samp")}
+        if out[c]["n"] and out[c]["min"] == out[c]["max"]:  # rounding would leave a tiny deviation, which scales to huge values
+            out[c] |= {"mean": out[c]["min"], "sd_pop": 0.0, "sd_samp": 0.0}
         if out[c]["n"] < 2:
             out[c]["sd_samp"] = None
     return out

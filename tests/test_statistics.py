@@ -7,6 +7,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tablesmith.operators.encode import fit_label_encoding
 from tablesmith.operators.impute import impute
@@ -156,3 +157,11 @@ def test_mean_code_imputation_uses_row_weights(spark):
     df = spark.createDataFrame([(i, "x" if i < 9 else "y") for i in range(10)] + [(10, None)], "k int, c string")
     enc = fit_label_encoding(df, ["c"], ["k"], ())
     assert enc.fills["c"] == (0 * 9 + 1) // 10
+
+
+def test_constant_columns_have_no_deviation(spark):
+    values = {"a": 0.1, "b": 1.1, "c": 93.2, "d": -36.4, "e": 5191.7}
+    df = spark.range(10_007).repartition(7).select(*[F.lit(v).alias(c) for c, v in values.items()])
+    scaler = fit_scalers(df, {c: "zscore" for c in values})
+    assert {c: scaler.state[c]["sd"] for c in values} == dict.fromkeys(values, 0.0)
+    assert df.select(*[scaler.model_input(c) for c in values]).distinct().collect() == [(0.0,) * 5]
