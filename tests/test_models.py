@@ -164,6 +164,25 @@ def test_large_tables_take_few_passes_over_all_rows(spark, monkeypatch):
     assert staged[1].weights == pytest.approx(direct[1].weights, abs=0.05 * np.abs(direct[1].weights).max())
 
 
+def test_landmarks_are_different_rows(spark):
+    df = spark.range(3000).selectExpr("cast(id % 60 as double) u", "cast(id % 4 as double) v", "cast(id % 2 as int) label")
+    marks = svm.sample_rows(df, ["u", "v"], "label", 40, 1)
+    assert len(marks) == len(np.unique(marks, axis=0)) == 40
+
+
+def test_overlapping_classes_take_few_passes_over_all_rows(spark, monkeypatch):
+    rng = np.random.default_rng(10)
+    x = rng.normal(size=(60_000, 4))
+    y = (x[:, 0] + x[:, 1] * x[:, 2] ** 2 + rng.normal(scale=4, size=len(x)) > 2).astype(int)
+    df = spark.createDataFrame(pd.DataFrame({**{c: x[:, i] for i, c in enumerate("abcd")}, "label": y}))
+    passes, whole = [], svm._pass
+    monkeypatch.setattr(svm, "_pass", lambda data, *given: passes.append(data.count()) or whole(data, *given))
+    monkeypatch.setattr(svm, "NEXT_ROWS", 20_000)
+    settings = [SvcSettings(c=c, kernel="poly", class_weight="balanced") for c in (0.1, 10.0)]
+    fit_svcs(df, list("abcd"), "label", settings, landmarks=60)
+    assert 1 <= passes.count(len(x)) <= 8
+
+
 @pytest.mark.parametrize("metric", ["sq_euclidean", "euclidean", "manhattan", "chebyshev", "minkowski",
                                     "canberra", "braycurtis", "cosine"])
 def test_distances_match_numpy(spark, metric):
