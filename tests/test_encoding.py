@@ -23,6 +23,19 @@ def test_many_tokens_survive_saving_and_unseen_ones_are_reported(spark, scratch_
     assert encoding.table.where("column_name = 'token' and not is_imputed").count() == n
 
 
+def test_rows_are_shuffled_only_for_columns_with_many_tokens(spark):
+    rows = [(1, "a", "x"), (2, "b", "unknown"), (2, "b", "unknown"), (3, None, "y"), (4, "", None), (5, "unknown", "x"), (None, "a ", "x")]
+    df = spark.createDataFrame(rows, "id long, three string, two string")
+    encoding = fit_label_encoding(df.where("id is not null"), ["three", "two"], ["id"])
+    expected = [(None, None, 0.0), (1, 0.0, 0.0), (2, 1.0, 0.0), (2, 1.0, 0.0), (3, 1.0, 1.0), (4, 2.0, 0.0), (5, 1.0, 0.0)]
+    # The columns have three and two tokens, of about 100 bytes each.
+    for limit, shuffled in ((1000, 0), (250, 1), (1, 2), (0, 2)):
+        encoded = encoding.transform(df, limit)
+        plan = encoded._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("Join LeftOuter") == 2 and plan.count("rightHint=(strategy=broadcast)") == 2 - shuffled
+        assert sorted(map(tuple, encoded.collect()), key=lambda r: r[0] or 0) == expected
+
+
 def test_nothing_to_fit(spark):
     empty = spark.createDataFrame([], "id long, token string")
     later = spark.createDataFrame([(1, "a"), (2, "unknown"), (3, None)], "id long, token string")
