encoding_table: pick only the contact columns that encoding uses

Symptom: Fitting the codes shuffled and stored far more data than the contacts table holds.
Evidence: The newest version of each contact was picked and stored with all 26 columns, though the codes depend on 13; over 1.5 million contacts (0.05 GB) this shuffled 347 MB.
Fix: The columns are chosen before the contacts are stored, so the others are no longer read or shuffled. label_encoding_job does the same with the 23 columns it uses.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 715 -> 520 s, shuffle 3.43 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.33 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 2908 -> 2546 s, shuffle 20.32 -> 12.27 GB, spill 9.31 -> 0.00 GB, read 2.78 -> 2.00 GB, longest task 36 -> 25 s, peak JVM execution memory of a task 973 -> 772 MB; with hot keys, at 1 GB of input CPU 670 -> 688 s, shuffle 3.43 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.33 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -7,6 +7,8 @@ the seeded hash of ``contact_id``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,8 +73,9 @@ def categorical_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     return detect_categorical(raw, cols, ("unknown",))
 
 
-def _encoding(spark: SparkSession, data_dir: str):
-    cur = cut_lineage(current_contacts(spark, data_dir))
+def _encoding(spark: SparkSession, data_dir: str, others: Sequence[str] = ()):
+    """Current contacts with their categories and the ``others``, and the codes of the categories."""
+    cur = cut_lineage(current_contacts(spark, data_dir).select(*ORDER, *CONTACT_CATEGORIES, *others))
     return cur, fit_label_encoding(cur, CONTACT_CATEGORIES, ORDER, ("unknown",))
 
 
@@ -83,7 +86,7 @@ BROADCAST_CODES = 4_000_000
 def label_encoding_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Detect categorical columns, fit first-seen codes, write the mapping and the encoded table."""
     out_dir = out_dir or fresh_dir(spark, "label_encoding")
-    cur, enc = _encoding(spark, data_dir)
+    cur, enc = _encoding(spark, data_dir, CONTACT_NUMERIC)
     detect_categorical(cur, CONTACT_CATEGORIES + CONTACT_NUMERIC).write.mode("errorifexists").parquet(
         f"{out_dir}/detection"
     )

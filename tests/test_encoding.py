@@ -8,6 +8,8 @@ import pytest
 
 from tablesmith.operators.encode import EncodingTable, detect_categorical, fit_label_encoding
 from tablesmith.plans import contacts
+from tablesmith.session import cut_lineage
+from tablesmith.sources.tables import CONTACT_CATEGORIES, CONTACT_NUMERIC
 
 
 def test_many_tokens_survive_saving_and_unseen_ones_are_reported(spark, scratch_dir):
@@ -36,6 +38,36 @@ def test_rows_are_shuffled_only_for_columns_with_many_tokens(spark):
         assert sorted(map(tuple, encoded.collect()), key=lambda r: r[0] or 0) == expected
 
 
+def test_only_columns_that_encoding_uses_are_kept(spark, sf_small, monkeypatch):
+    kept = []
+    monkeypatch.setattr(contacts, "cut_lineage", lambda df: kept.append(set(df.columns)) or cut_lineage(df))
+    table = contacts.encoding_table(spark, sf_small)
+    used = {"contact_id", "contacted_at", *CONTACT_CATEGORIES}
+    assert {r["column_name"] for r in table.collect()} == set(CONTACT_CATEGORIES)
+    contacts.label_encoding_job(spark, sf_small)
+    assert kept == [used, used | set(CONTACT_NUMERIC)]
+
+
+def test_codes_of_odd_contacts(spark, scratch_dir):
+    blank = dict.fromkeys([*CONTACT_CATEGORIES, *CONTACT_NUMERIC])
+    # Made up for the test: a correction, a repeated row, a contact without an id, and columns without any known token.
+    rows = [
+        blank | {"contact_id": 1, "contacted_at": 5, "loaded_at": 1, "job": "old"},
+        blank | {"contact_id": 1, "contacted_at": 5, "loaded_at": 2, "job": "b"},
+        blank | {"contact_id": 2, "contacted_at": 4, "loaded_at": 1, "job": "a"},
+        blank | {"contact_id": 2, "contacted_at": 4, "loaded_at": 1, "job": "a"},
+        blank | {"contact_id": 3, "contacted_at": 6, "loaded_at": 1, "job": "unknown"},
+        blank | {"contact_id": None, "contacted_at": 7, "loaded_at": 1, "job": "b"},
+    ]
+    kinds = {"contact_id": "long", "contacted_at": "long", "loaded_at": "long"} | dict.fromkeys(CONTACT_NUMERIC, "double")
+    schema = ", ".join(f"{c} {kinds.get(c, 'string')}" for c in rows[0])
+    spark.createDataFrame([tuple(r.values()) for r in rows], schema).write.parquet(f"{scratch_dir}/bank_contacts.parquet")
+    assert {tuple(r) for r in contacts.encoding_table(spark, scratch_dir).collect()} == {("job", "a", 0, False), ("job", "b", 1, False), ("job", "unknown", 0, True)}
+    found = contacts.label_encoding_job(spark, scratch_dir, f"{scratch_dir}/out").collect()
+    assert {r["contact_id"]: r["job"] for r in found} == {1: 1.0, 2: 0.0, 3: 0.0, None: 1.0} and len(found) == 4
+    assert all(r[c] is None for r in found for c in CONTACT_CATEGORIES if c != "job")
+
+
 def test_nothing_to_fit(spark):
     empty = spark.createDataFrame([], "id long, token string")
     later = spark.createDataFrame([(1, "a"), (2, "unknown"), (3, None)], "id long, token string")
